@@ -2,12 +2,14 @@
 
 Jobs that materialise intermediate tables (iterative graph jobs, the report job, stream
 state and stream outputs) write under the cluster's shared checkpoint folder, named by
-``spark.checkpoint.dir``. The folder is read from the session and never invented here,
-so a job on a cluster never falls back to a machine-local temporary folder.
+``spark.checkpoint.dir``. The folder is read from the session; only a single-machine
+(``local``) session without one gets a temporary folder, so a job on a cluster never
+falls back to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,6 +47,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, local runs) has no shared storage to name;
+        # its own temporary folder is shared by all its executor threads.
+        folder = tempfile.mkdtemp(prefix="revlens-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
