@@ -1,9 +1,11 @@
 """The member friend graph: edges, connected groups and influence rank.
 
-Both algorithms iterate joins and aggregations over DataFrames. Each round's result is
-checkpointed to the cluster's shared checkpoint folder, which keeps plans short and lets
-a lost executor be recovered from the last written round instead of from the start. The
-driver only receives one number per round (a change count or a largest change).
+Both algorithms iterate joins and aggregations over DataFrames. The edge list and each
+round's result are checkpointed to the cluster's shared checkpoint folder. A round reads
+the previous one several times, so without the cut its plan would grow geometrically
+with the number of rounds; with it, every round plans a fixed-size query, and a lost
+executor is recovered from the last written round instead of from the start. The driver
+only receives one number per round (a change count or a largest change).
 """
 
 from __future__ import annotations
@@ -15,6 +17,15 @@ from revlens.operators.parsing import friend_links
 from revlens.session import ensure_checkpoint_dir
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder, computing it once (cached while written)."""
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
+
+
 def friend_graph(reviewers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of the undirected friend graph.
 
@@ -42,7 +53,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    edges = _keep(edges)
+    labels = _keep(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         offers = (edges.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
@@ -51,7 +63,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         parent = lowered.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = (lowered.join(parent, "label", "left")
                   .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        nxt = jumped.checkpoint()
+        nxt = _keep(jumped)
         changed = (nxt.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = nxt
@@ -71,7 +83,7 @@ def friend_graph_components(reviewers: DataFrame) -> DataFrame:
 
 
 def influence_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                   tolerance: float = 1e-6, max_rounds: int = 500) -> DataFrame:
+                   tolerance: float = 2e-5, max_rounds: int = 500) -> DataFrame:
     """(id, rank): PageRank with uniform teleport and dangling mass spread evenly.
 
     rank(v) = (1 - d)/N + d * (sum over neighbours u of rank(u)/degree(u) + D/N), with D
@@ -84,9 +96,9 @@ def influence_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
+    edges = _keep(edges)
     degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("double").alias("deg"))
-    graph = nodes.join(degree, "id", "left").checkpoint()
-    ranks = graph.select("id", "deg", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = _keep(nodes.join(degree, "id", "left").select("id", "deg", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = ranks.where(F.col("deg").isNotNull()).select(F.col("id").alias("src"),
@@ -96,8 +108,8 @@ def influence_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         base = (1.0 - damping) / n + damping * dangling / n
         nxt = (ranks.join(incoming, "id", "left")
                .select("id", "deg", F.col("rank").alias("old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"))
-               .checkpoint())
+                       (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
+        nxt = _keep(nxt)
         stats = nxt.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("move"),
                         F.sum(F.when(F.col("deg").isNull(), F.col("rank"))).alias("dangling")).first()
         ranks = nxt.drop("old")
