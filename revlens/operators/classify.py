@@ -1,9 +1,10 @@
 """A text classifier for the rating-derived review label, trained with Spark ML.
 
-The label is ``bad`` when stars is below 3, else ``good``. Features are hashed word and
-word-pair counts weighted by inverse document frequency; the model is a logistic
-regression with class weights that balance the rarer bad label. Everything runs as
-Spark ML stages inside the JVM, so training and scoring are distributed.
+The label is ``bad`` when stars is below 3, else ``good``. Features are hashed counts of
+lower-cased words; the model is a multinomial naive Bayes with class weights that balance
+the rarer bad label. Training is a single distributed aggregation of term counts per
+class, and scoring is a per-row dot product, so both scale with the data in one pass.
+Everything runs as Spark ML stages inside the JVM.
 
 A fifth of distinct review ids, chosen by a hash of the id, is held out from training;
 held-out accuracy and bad-label recall are reported for it.
@@ -14,8 +15,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,19 +43,16 @@ def holdout_flag(id_col: str = "review_id", buckets: int = HOLDOUT_BUCKETS) -> F
     return F.coalesce(F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)) == 0, F.lit(False))
 
 
-def _pipeline(reg: float) -> Pipeline:
+def _pipeline(smoothing: float) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{Nd}']+",
                             gaps=False, toLowercase=True)
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    joined = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w",
-                            maxIter=100, regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[tokens, pairs, joined, tf, idf, lr])
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES)
+    nb = NaiveBayes(featuresCol="features", labelCol="y", weightCol="w",
+                    modelType="multinomial", smoothing=smoothing)
+    return Pipeline(stages=[tokens, tf, nb])
 
 
-def train_label_model(reviews: DataFrame, threshold: float = 3.0, reg: float = 0.01) -> LabelModelResult:
+def train_label_model(reviews: DataFrame, threshold: float = 3.0, smoothing: float = 1.0) -> LabelModelResult:
     """Train on four fifths of review ids and predict a label for every labelled row."""
     data = (rating_labels(reviews, threshold)
             .withColumn("held_out", holdout_flag())
@@ -67,7 +65,7 @@ def train_label_model(reviews: DataFrame, threshold: float = 3.0, reg: float = 0
     w = F.lit(1.0)
     for y, wt in weights.items():
         w = F.when(F.col("y") == y, F.lit(wt)).otherwise(w)
-    model = _pipeline(reg).fit(train.withColumn("w", w))
+    model = _pipeline(smoothing).fit(train.withColumn("w", w))
     scored = model.transform(data.withColumn("w", F.lit(1.0)))
     predictions = scored.select(
         "review_id", "label",
