@@ -42,8 +42,10 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line",
     exactly one JSON object gives all schema columns null.
     """
     line = F.col(line_col)
+    # Non-numeric number words are not numbers here: a quoted "NaN" in a float column is a
+    # string of the wrong kind and nulls that column.
     parsed = F.when(is_json_object(line),
-                    F.from_json(line, schema, {"mode": "PERMISSIVE"}))
+                    F.from_json(line, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}))
     return (lines.where(~_blank(line))
             .select(*[F.col(k) for k in keep], parsed.alias("_rec"))
             .select(*[F.col(k) for k in keep],

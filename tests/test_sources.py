@@ -88,12 +88,14 @@ def test_malformed_lines_are_exactly_the_non_objects(spark, data_root):
 
 def test_trailing_content_makes_a_line_malformed(spark):
     rows = [(1, '{"business_id": "a"}'), (2, '{"business_id": "a"} x'), (3, '{"business_id": "a"} {"b": 1}'),
-            (4, '  {"business_id": "b"}  '), (5, '[{"business_id": "a"}]'), (6, '   '), (7, '{"business_id": "a"')]
+            (4, '  {"business_id": "b", "stars": "NaN", "latitude": 1}  '), (5, '[{"business_id": "a"}]'), (6, '   '),
+            (7, '{"business_id": "a"')]
     feed = spark.createDataFrame(rows, "line_no bigint, line string")
     parsed, bad = json_lines.split_feed(feed, BUSINESS_SCHEMA)
     assert sorted(r.line_no for r in bad.collect()) == [2, 3, 5, 7]
-    ids = {r.line_no: r.business_id for r in parsed.collect()}
-    assert ids == {1: "a", 2: None, 3: None, 4: "b", 5: None, 7: None}
+    rows = {r.line_no: r for r in parsed.collect()}
+    assert {k: r.business_id for k, r in rows.items()} == {1: "a", 2: None, 3: None, 4: "b", 5: None, 7: None}
+    assert rows[4].stars is None and rows[4].latitude == 1.0
 
 
 def test_json_lines_reader_declared_and_inferred(spark, scratch):
