@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode letters and decimal digits; a word is a maximal run of them.
 WORD = r"[\p{L}\p{Nd}]+"
+# Separators between words: maximal runs of anything else.
+NON_WORD = r"[^\p{L}\p{Nd}]+"
 # Surrounding white space: ASCII white space plus Unicode space separators.
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
@@ -35,9 +37,13 @@ def list_items(text: Column | str, sep: str = ",", absent: tuple[str, ...] = ())
 
 
 def word_set(text: Column | str) -> Column:
-    """Sorted distinct lower-cased words (maximal runs of letters and digits) of a text."""
-    words = F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD), 0)
-    return F.array_sort(F.array_distinct(words))
+    """Sorted distinct lower-cased words (maximal runs of letters and digits) of a text.
+
+    Splitting at separator runs yields the same words as extracting word runs, at a
+    fraction of the cost; the empty pieces at either end are dropped.
+    """
+    pieces = F.split(F.lower(_col(text)), NON_WORD)
+    return F.array_sort(F.array_distinct(F.filter(pieces, lambda w: w != F.lit(""))))
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -119,3 +119,19 @@ def business_activity_summary(businesses: DataFrame, reviews: DataFrame, tips: D
     out = ids.join(r, "business_id", "left").join(t, "business_id", "left").join(c, "business_id", "left")
     return out.select("business_id", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
                                        for m in ("reviews", "tips", "checkins")])
+
+
+def category_monthly_review_stats(reviews: DataFrame, business_categories: DataFrame) -> DataFrame:
+    """Per (category, month yyyy-MM): review rows and mean review rating of dated reviews.
+
+    ``business_categories`` holds (business_id, category); each distinct pair counts once,
+    so a review counts once for every category its business lists. The fact side keeps
+    only the columns it needs before the join, and the busy business's reviews are split
+    across tasks by adaptive skew handling.
+    """
+    cats = business_categories.select("business_id", "category").distinct()
+    dated = (reviews.where(F.col("date").isNotNull())
+             .select("business_id", F.date_format("date", "yyyy-MM").alias("month"), "stars"))
+    return (dated.join(cats, "business_id")
+            .groupBy("category", "month")
+            .agg(F.count(F.lit(1)).alias("review_rows"), F.avg("stars").alias("stars_avg")))

@@ -276,6 +276,13 @@ def business_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         _checkin_events(spark, data_dir))
 
 
+def category_monthly_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review rows and mean rating per business category."""
+    cats = parsing.business_categories(_clean(spark, data_dir, "businesses"))
+    return activity.category_monthly_review_stats(
+        _clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS), cats)
+
+
 # ---------------------------------------------------------------- integrity
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,6 +354,11 @@ def business_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.business_weekly_hours(_clean(spark, data_dir, "businesses"))
 
 
+def business_weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days open and total open minutes per week for each business."""
+    return parsing.business_weekly_open_minutes(business_weekly_hours(spark, data_dir))
+
+
 def business_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business attribute and value."""
     return parsing.business_attribute_values(_clean(spark, data_dir, "businesses"))

@@ -8,10 +8,13 @@ duplicate removal, carried through it only as a fingerprint.
 
 Every report is written as a headerless CSV folder named after it, replacing any earlier
 folder, so a rerun (also one after a stop part-way) leaves exactly one clean run's folders.
+The reports are independent Spark jobs over the same checkpointed inputs, so they are
+submitted from a few threads at once and share the cluster instead of queueing.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -54,7 +57,9 @@ def clean_tables(spark: SparkSession, data_dir: str, materialize: bool = False)
     )
     if materialize:
         ensure_checkpoint_dir(spark)
-        t = CleanTables(*(df.checkpoint() for df in (t.businesses, t.reviewers, t.reviews, t.tips)))
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            t = CleanTables(*pool.map(lambda df: df.checkpoint(),
+                                      (t.businesses, t.reviewers, t.reviews, t.tips)))
     return t
 
 
@@ -79,21 +84,24 @@ def build_reports(t: CleanTables, state: str = "CA", city: str = "Santa Barbara"
 
 
 def run_review_reports(spark: SparkSession, data_dir: str, output_dir: str,
-                       state: str = "CA", city: str = "Santa Barbara") -> DataFrame:
+                       state: str = "CA", city: str = "Santa Barbara", parallel: int = 4) -> DataFrame:
     """Run the whole job, writing ``<output_dir>/<report>`` folders; returns (report, row_count).
 
     Row counts are read back from the written folders, so they count what was written.
+    ``parallel`` reports are written at a time.
     """
     t = clean_tables(spark, data_dir, materialize=True)
     rb = enrich.reviews_with_business(t.reviews, t.businesses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = build_reports(t, state, city, reviews_business=rb)
-        counts = []
-        for name in REPORTS:
+
+        def write(name: str) -> tuple[str, int]:
             path = f"{output_dir.rstrip('/')}/{name}"
             sinks.write_csv(reports[name], path)
-            written = sinks.read_csv(spark, path, reports[name].schema).count()
-            counts.append((name, written))
+            return name, sinks.read_csv(spark, path, reports[name].schema).count()
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            counts = list(pool.map(write, REPORTS))
     finally:
         rb.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint").select(
