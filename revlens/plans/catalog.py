@@ -29,6 +29,16 @@ def _clean(spark: SparkSession, data_dir: str, name: str, keep: list[str] | None
     return drop_exact_duplicates(_loaded(spark, data_dir, name), keep)
 
 
+def _directory_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean businesses narrowed to the columns reports and lookups read."""
+    return _clean(spark, data_dir, "businesses", reports.BUSINESS_COLUMNS)
+
+
+def _directory_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean members narrowed to the columns lookups read."""
+    return _clean(spark, data_dir, "reviewers", reports.REVIEWER_COLUMNS)
+
+
 def _all_loaded(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: _loaded(spark, data_dir, name) for name in schemas.DECLARED}
 
@@ -118,42 +128,42 @@ def duplicate_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_with_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews without text, enriched with their business."""
     return enrich.reviews_with_business(
-        _clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS), _clean(spark, data_dir, "businesses"))
+        _clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS), _directory_businesses(spark, data_dir))
 
 
 def reviews_with_business_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews with their business and reviewer."""
     rb = reviews_with_business(spark, data_dir)
-    return enrich.reviews_with_business_user(rb, _clean(spark, data_dir, "reviewers"))
+    return enrich.reviews_with_business_user(rb, _directory_reviewers(spark, data_dir))
 
 
 def tips_with_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean tips without text, enriched with their author."""
     return enrich.tips_with_user(_clean(spark, data_dir, "tips", reports.TIP_COLUMNS),
-                                 _clean(spark, data_dir, "reviewers"))
+                                 _directory_reviewers(spark, data_dir))
 
 
 def tips_with_user_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean tips with their author and the rating of their business."""
     return enrich.tips_with_user_business(tips_with_user(spark, data_dir),
-                                          _clean(spark, data_dir, "businesses"))
+                                          _directory_businesses(spark, data_dir))
 
 
 # ---------------------------------------------------------------- the eight reports
 
 def business_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business of state CA: name and the sum of stored review counters."""
-    return summaries.state_review_counts(_clean(spark, data_dir, "businesses"), "CA")
+    return summaries.state_review_counts(_directory_businesses(spark, data_dir), "CA")
 
 
 def city_avg_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city of state CA: mean rating and number of rated rows."""
-    return summaries.city_avg_stars(_clean(spark, data_dir, "businesses"), "CA")
+    return summaries.city_avg_stars(_directory_businesses(spark, data_dir), "CA")
 
 
 def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of Santa Barbara, CA: most reviewed first, then best rated."""
-    return summaries.city_top_rated(_clean(spark, data_dir, "businesses"), "CA", "Santa Barbara")
+    return summaries.city_top_rated(_directory_businesses(spark, data_dir), "CA", "Santa Barbara")
 
 
 def daily_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,12 +183,12 @@ def rating_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of business rows per rating label."""
-    return summaries.rating_label_counts(rating_label(spark, data_dir))
+    return summaries.rating_label_counts(summaries.rating_label(_directory_businesses(spark, data_dir)))
 
 
 def rating_label_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of business rows per state and rating label."""
-    return summaries.rating_label_counts_by_state(rating_label(spark, data_dir))
+    return summaries.rating_label_counts_by_state(summaries.rating_label(_directory_businesses(spark, data_dir)))
 
 
 def running_tip_compliments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,18 +211,18 @@ def review_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_review_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business review count report for every state at once."""
-    return summaries.state_review_counts(_clean(spark, data_dir, "businesses"), None)
+    return summaries.state_review_counts(_directory_businesses(spark, data_dir), None)
 
 
 def city_avg_stars_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city rating report for every state at once."""
-    return summaries.city_avg_stars(_clean(spark, data_dir, "businesses"), None).select(
+    return summaries.city_avg_stars(_directory_businesses(spark, data_dir), None).select(
         "state", "city", "avg_city_stars", "business_count")
 
 
 def city_top_rated_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most reviewed rows of every city."""
-    return summaries.city_top_rated_per_city(_clean(spark, data_dir, "businesses"), 10)
+    return summaries.city_top_rated_per_city(_directory_businesses(spark, data_dir), 10)
 
 
 # ---------------------------------------------------------------- activity
@@ -244,7 +254,8 @@ def tip_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per sign-up year with mean stored rating and total fans."""
-    return activity.reviewer_cohorts(_clean(spark, data_dir, "reviewers"))
+    return activity.reviewer_cohorts(
+        _clean(spark, data_dir, "reviewers", ["user_id", "member_since", "average_stars", "fans"]))
 
 
 def review_star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +289,8 @@ def business_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_monthly_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly review rows and mean rating per business category."""
-    cats = parsing.business_categories(_clean(spark, data_dir, "businesses"))
+    cats = parsing.business_categories(
+        _clean(spark, data_dir, "businesses", ["business_id", "stars", "categories"]))
     return activity.category_monthly_review_stats(
         _clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS), cats)
 
@@ -331,12 +343,14 @@ def copied_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct businesses listing each category."""
-    return parsing.category_business_counts(_clean(spark, data_dir, "businesses"))
+    return parsing.category_business_counts(
+        _clean(spark, data_dir, "businesses", ["business_id", "stars", "categories"]))
 
 
 def category_avg_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated rows and mean rating per category."""
-    return parsing.category_avg_stars(_clean(spark, data_dir, "businesses"))
+    return parsing.category_avg_stars(
+        _clean(spark, data_dir, "businesses", ["business_id", "stars", "categories"]))
 
 
 def elite_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +365,7 @@ def friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening hours per business and weekday, in minutes."""
-    return parsing.business_weekly_hours(_clean(spark, data_dir, "businesses"))
+    return parsing.business_weekly_hours(_clean(spark, data_dir, "businesses", ["business_id", "hours"]))
 
 
 def business_weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +375,8 @@ def business_weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFram
 
 def business_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business attribute and value."""
-    return parsing.business_attribute_values(_clean(spark, data_dir, "businesses"))
+    return parsing.business_attribute_values(
+        _clean(spark, data_dir, "businesses", ["business_id", "attributes"]))
 
 
 # ---------------------------------------------------------------- sketches, similarity, graph, model
@@ -380,7 +395,7 @@ def distinct_reviewers_per_day_approx(spark: SparkSession, data_dir: str) -> Dat
 
 def business_stars_quantiles_by_state_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of business ratings per state."""
-    return approx.stars_quantiles_by_state(_clean(spark, data_dir, "businesses"))
+    return approx.stars_quantiles_by_state(_clean(spark, data_dir, "businesses", ["state", "stars"]))
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ REPORTS = (
     "running_tip_compliments",
 )
 
+BUSINESS_COLUMNS = ["business_id", "name", "city", "state", "stars", "review_count"]
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "date", "useful", "funny", "cool"]
 REVIEWER_COLUMNS = ["user_id", "name", "review_count", "member_since", "average_stars"]
 TIP_COLUMNS = ["date", "compliment_count", "business_id", "user_id"]
@@ -50,7 +51,7 @@ class CleanTables:
 def clean_tables(spark: SparkSession, data_dir: str, materialize: bool = False) -> CleanTables:
     """Load and deduplicate the four report inputs; optionally checkpoint each once."""
     t = CleanTables(
-        businesses=drop_exact_duplicates(tables.load(spark, data_dir, "businesses")),
+        businesses=drop_exact_duplicates(tables.load(spark, data_dir, "businesses"), BUSINESS_COLUMNS),
         reviewers=drop_exact_duplicates(tables.load(spark, data_dir, "reviewers"), REVIEWER_COLUMNS),
         reviews=drop_exact_duplicates(tables.load(spark, data_dir, "reviews"), REVIEW_COLUMNS),
         tips=drop_exact_duplicates(tables.load(spark, data_dir, "tips"), TIP_COLUMNS),
