@@ -62,14 +62,8 @@ def load_businesses(raw: DataFrame) -> DataFrame:
 
 
 def load_reviewers(raw: DataFrame) -> DataFrame:
-    """Members under the declared 22-column schema; ``member_since`` becomes a date.
-
-    Older deliveries name the sign-up column ``yelping_since``; it is accepted as well.
-    """
-    renames = {}
-    if "member_since" not in raw.columns and "yelping_since" in raw.columns:
-        renames["member_since"] = "yelping_since"
-    return conform(raw, schemas.REVIEWER_SCHEMA, renames)
+    """Members under the declared 22-column schema; ``member_since`` becomes a date."""
+    return conform(raw, schemas.REVIEWER_SCHEMA)
 
 
 def load_reviews(raw: DataFrame) -> DataFrame:
