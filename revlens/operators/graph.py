@@ -98,7 +98,17 @@ def influence_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     edges = _keep(edges)
     degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("double").alias("deg"))
-    ranks = _keep(nodes.join(degree, "id", "left").select("id", "deg", F.lit(1.0 / n).alias("rank")))
+    # Start from the teleport share plus a degree-proportional share: on an undirected
+    # graph the walk without teleport settles on degree, so this start is already close to
+    # the fixed point and fewer rounds are needed. The fixed point does not depend on it.
+    # Degrees sum to the number of directed edges, so the start already sums to 1.
+    total_degree = edges.count()
+    if total_degree:
+        start = (F.lit((1.0 - damping) / n)
+                 + F.lit(damping) * F.coalesce(F.col("deg") / F.lit(float(total_degree)), F.lit(0.0)))
+    else:
+        start = F.lit(1.0 / n)
+    ranks = _keep(nodes.join(degree, "id", "left").select("id", "deg", start.alias("rank")))
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = ranks.where(F.col("deg").isNotNull()).select(F.col("id").alias("src"),
