@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
+
 from revlens.plans import catalog
 
 
-def test_distinct_reviewers_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_reviewers_within_five_percent(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     exact = defaultdict(set)
     days = defaultdict(set)
     for r in catalog._clean(spark, sf001, "reviews").select("business_id", "user_id", "date").collect():
@@ -28,7 +32,9 @@ def test_distinct_reviewers_within_five_percent(spark, sf001):
         assert abs(r.reviewers_estimate - n) <= 0.05 * n
 
 
-def test_quantiles_within_one_percent_of_rank(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_one_percent_of_rank(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     groups = defaultdict(list)
     for r in catalog._clean(spark, sf001, "businesses").select("state", "stars").collect():
         if r.stars is not None and not math.isnan(r.stars):

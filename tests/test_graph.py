@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from revlens.operators import graph
 from revlens.sources import tables
@@ -23,7 +24,9 @@ def _python_graph(reviewers):
     return nodes, adj
 
 
-def test_components_match_union_find(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     reviewers = tables.load(spark, sf001, "reviewers")
     nodes, adj = _python_graph(reviewers)
     parent = {n: n for n in nodes}
@@ -57,7 +60,9 @@ def test_components_on_a_long_chain(spark):
     assert all(got[i] == ("u000", n) for i in ids) and got["z"] == ("z", 1)
 
 
-def test_influence_rank_matches_power_iteration(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_influence_rank_matches_power_iteration(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     reviewers = tables.load(spark, sf001, "reviewers")
     nodes, adj = _python_graph(reviewers)
     order = sorted(nodes)
