@@ -27,6 +27,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions are sized to about ``target_partition_bytes`` each
+    (so sorts, aggregates and windows spill little), with at least three partitions per
+    core; adaptive execution then coalesces partitions that turn out small and splits
+    skewed ones that exceed five times the median.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "revlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or get) a session with the recommended settings plus ``conf``."""
