@@ -32,11 +32,13 @@ def sizing_conf(input_bytes: int, total_cores: int,
     """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores`` cores.
 
     Scan splits and shuffle partitions are sized to about ``target_partition_bytes`` each
-    (so sorts, aggregates and windows spill little), with at least three partitions per
-    core; adaptive execution then coalesces partitions that turn out small and splits
-    skewed ones that exceed five times the median.
+    (so sorts, aggregates and windows spill little), with three to twenty partitions per
+    core (shuffles carry projected, partially aggregated rows, far less than the input);
+    adaptive execution then coalesces partitions that turn out small and splits skewed
+    ones that exceed five times the median.
     """
-    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = min(max(3 * total_cores, by_size), 20 * total_cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
