@@ -14,16 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.parsing import friend_links
-from revlens.session import ensure_checkpoint_dir
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder, computing it once (cached while written)."""
-    df.persist()
-    try:
-        return df.checkpoint()
-    finally:
-        df.unpersist()
+from revlens.session import ensure_checkpoint_dir, materialize
 
 
 def friend_graph(reviewers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,8 +44,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = _keep(edges)
-    labels = _keep(nodes.select("id", F.col("id").alias("label")))
+    edges = materialize(edges)
+    labels = materialize(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         offers = (edges.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
@@ -63,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         parent = lowered.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = (lowered.join(parent, "label", "left")
                   .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        nxt = _keep(jumped)
+        nxt = materialize(jumped)
         changed = (nxt.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = nxt
@@ -96,7 +87,7 @@ def influence_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
-    edges = _keep(edges)
+    edges = materialize(edges)
     degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("double").alias("deg"))
     # Start from the teleport share plus a degree-proportional share: on an undirected
     # graph the walk without teleport settles on degree, so this start is already close to
@@ -108,7 +99,7 @@ def influence_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                  + F.lit(damping) * F.coalesce(F.col("deg") / F.lit(float(total_degree)), F.lit(0.0)))
     else:
         start = F.lit(1.0 / n)
-    ranks = _keep(nodes.join(degree, "id", "left").select("id", "deg", start.alias("rank")))
+    ranks = materialize(nodes.join(degree, "id", "left").select("id", "deg", start.alias("rank")))
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = ranks.where(F.col("deg").isNotNull()).select(F.col("id").alias("src"),
@@ -119,7 +110,7 @@ def influence_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         nxt = (ranks.join(incoming, "id", "left")
                .select("id", "deg", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
-        nxt = _keep(nxt)
+        nxt = materialize(nxt)
         stats = nxt.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("move"),
                         F.sum(F.when(F.col("deg").isNull(), F.col("rank"))).alias("dangling")).first()
         ranks = nxt.drop("old")

@@ -400,7 +400,8 @@ def business_stars_quantiles_by_state_approx(spark: SparkSession, data_dir: str)
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct reviews whose word sets have Jaccard similarity of at least 0.9."""
-    return similarity.near_duplicate_pairs(_clean(spark, data_dir, "reviews"))
+    # Exact re-deliveries cannot change the pairs, so the text is not shuffled to drop them.
+    return similarity.near_duplicate_pairs(_loaded(spark, data_dir, "reviews").select("review_id", "text"))
 
 
 def friend_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

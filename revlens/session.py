@@ -94,3 +94,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return the checkpointed DataFrame.
+
+    The rows are cached while they are written, so the plan runs once; the result reads
+    the written files, which cuts the plan and the recovery lineage at this point.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
