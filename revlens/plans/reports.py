@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from revlens.operators import enrich, running, summaries
 from revlens.operators.activity import daily_review_stats
 from revlens.operators.quality import drop_exact_duplicates
-from revlens.session import ensure_checkpoint_dir
+from revlens.session import materialize
 from revlens.sources import sinks, tables
 
 REPORTS = (
@@ -48,7 +48,7 @@ class CleanTables:
     tips: DataFrame
 
 
-def clean_tables(spark: SparkSession, data_dir: str, materialize: bool = False) -> CleanTables:
+def clean_tables(spark: SparkSession, data_dir: str, checkpoint: bool = False) -> CleanTables:
     """Load and deduplicate the four report inputs; optionally checkpoint each once."""
     t = CleanTables(
         businesses=drop_exact_duplicates(tables.load(spark, data_dir, "businesses"), BUSINESS_COLUMNS),
@@ -56,11 +56,9 @@ def clean_tables(spark: SparkSession, data_dir: str, materialize: bool = False)
         reviews=drop_exact_duplicates(tables.load(spark, data_dir, "reviews"), REVIEW_COLUMNS),
         tips=drop_exact_duplicates(tables.load(spark, data_dir, "tips"), TIP_COLUMNS),
     )
-    if materialize:
-        ensure_checkpoint_dir(spark)
+    if checkpoint:
         with ThreadPoolExecutor(max_workers=4) as pool:
-            t = CleanTables(*pool.map(lambda df: df.checkpoint(),
-                                      (t.businesses, t.reviewers, t.reviews, t.tips)))
+            t = CleanTables(*pool.map(materialize, (t.businesses, t.reviewers, t.reviews, t.tips)))
     return t
 
 
@@ -91,7 +89,7 @@ def run_review_reports(spark: SparkSession, data_dir: str, output_dir: str,
     Row counts are read back from the written folders, so they count what was written.
     ``parallel`` reports are written at a time.
     """
-    t = clean_tables(spark, data_dir, materialize=True)
+    t = clean_tables(spark, data_dir, checkpoint=True)
     rb = enrich.reviews_with_business(t.reviews, t.businesses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = build_reports(t, state, city, reviews_business=rb)

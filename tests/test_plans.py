@@ -58,3 +58,10 @@ def test_running_window_runs_over_daily_rows(spark, sf001):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     window_at = plan.index("Window [")
     assert "Aggregate [" in plan[window_at:], "window input is the per-day aggregate"
+
+
+def test_preview_is_a_top_k_not_a_full_sort(spark, sf001):
+    df = catalog.report_top_k(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject(limit=10" in plan
