@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date text is a leading yyyy-MM-dd, optionally followed by a space or T and a time.
-LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+# A date text is a leading yyyy-MM-dd, optionally followed by a space or T and a time
+# (hours and minutes, then anything such as seconds, fractions or a zone).
+LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}.*)?$"
 # A check-in item is exactly a local date-time yyyy-MM-dd HH:mm:ss.
 LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 

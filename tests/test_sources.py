@@ -20,11 +20,11 @@ from revlens.sources.schemas import BUSINESS_SCHEMA, TIP_SCHEMA
 
 def test_leading_date_rules(spark):
     texts = ["2016-03-09 12:34:56", "2016-03-09", "2016-03-09T10:00", "2016-13-40 10:00:00", "n/a", "", None,
-             "2016-02-30", " 2016-03-09", "2016-03-09x"]
+             "2016-02-30", " 2016-03-09", "2016-03-09x", "2016-03-09 n/a"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(leading_date("t").alias("d")).collect()]
     d = dt.date(2016, 3, 9)
-    assert got == [d, d, d, None, None, None, None, None, None, None]
+    assert got == [d, d, d, None, None, None, None, None, None, None, None]
 
 
 def test_loaders_keep_every_row_and_declared_types(spark, sf001):
