@@ -135,3 +135,14 @@ def category_monthly_review_stats(reviews: DataFrame, business_categories: DataF
     return (dated.join(cats, "business_id")
             .groupBy("category", "month")
             .agg(F.count(F.lit(1)).alias("review_rows"), F.avg("stars").alias("stars_avg")))
+
+
+def state_monthly_review_stats(reviews_business: DataFrame) -> DataFrame:
+    """Per (business state, month yyyy-MM) of dated reviews: review rows and mean rating.
+
+    Takes reviews paired with their business (an unknown business gives a null state), so
+    a business delivered in two versions counts its reviews under each version's state.
+    """
+    return (reviews_business.where(F.col("date").isNotNull())
+            .groupBy("state", F.date_format("date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("review_rows"), F.avg("stars").alias("stars_avg")))

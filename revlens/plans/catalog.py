@@ -295,6 +295,11 @@ def category_monthly_review_stats(spark: SparkSession, data_dir: str) -> DataFra
         _clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS), cats)
 
 
+def state_monthly_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review rows and mean rating per business state."""
+    return activity.state_monthly_review_stats(reviews_with_business(spark, data_dir))
+
+
 # ---------------------------------------------------------------- integrity
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
