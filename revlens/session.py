@@ -59,6 +59,13 @@ def build_session(master: str | None = None, app_name: str = "revlens",
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext)."""
     folder = None
@@ -68,7 +75,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder and spark.sparkContext.master.startswith("local"):
+    if not folder and _is_local(spark):
         # A single-machine session (tests, local runs) has no shared storage to name;
         # its own temporary folder is shared by all its executor threads.
         folder = tempfile.mkdtemp(prefix="revlens-")
