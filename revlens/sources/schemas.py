@@ -68,3 +68,13 @@ DECLARED = {
     "tips": TIP_SCHEMA,
     "checkins": CHECKIN_SCHEMA,
 }
+
+# Table name -> raw delivered layout, used when a table arrives as JSON Lines.
+RAW = {
+    "businesses": RAW_BUSINESS_SCHEMA,
+    "reviewers": RAW_REVIEWER_SCHEMA,
+    "reviews": RAW_REVIEW_SCHEMA,
+    "tips": RAW_TIP_SCHEMA,
+    "checkins": RAW_CHECKIN_SCHEMA,
+    "business_feed": RAW_FEED_SCHEMA,
+}

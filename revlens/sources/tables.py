@@ -1,7 +1,8 @@
 """Typed sources: raw review-data tables under their declared schemas.
 
-A raw table is whatever the delivery holds (Parquet here, JSON Lines in
-``revlens.sources.json_lines``). Loading applies the declared schema column by column:
+A raw table is one Parquet table ``<name>.parquet`` or, for JSON deliveries, a JSON Lines
+file or folder ``<name>.json`` read under the raw layout (nested ``attributes`` and
+``hours`` objects are kept as JSON text). Loading applies the declared schema column by column:
 numbers are cast without ever failing (a bad value becomes null), date text becomes the
 date of its leading ``yyyy-MM-dd``, and nothing is trimmed, merged or removed.
 """
@@ -16,9 +17,24 @@ from revlens.functions.dates import leading_date
 from revlens.sources import schemas
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw Parquet table ``name`` of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """The raw table ``name`` of a data folder: ``<name>.parquet``, else ``<name>.json``.
+
+    ``fmt`` ("parquet" or "json") skips the lookup. JSON Lines are read permissively under
+    the raw layout of the table, so a malformed line becomes a row of nulls.
+    """
+    base = f"{data_dir.rstrip('/')}/{name}"
+    if fmt is None:
+        fmt = "parquet" if _exists(spark, f"{base}.parquet") or not _exists(spark, f"{base}.json") else "json"
+    if fmt == "json":
+        return spark.read.schema(schemas.RAW[name]).option("mode", "PERMISSIVE").json(f"{base}.json")
+    return spark.read.parquet(f"{base}.parquet")
 
 
 def _typed(df: DataFrame, field: T.StructField, source: str | None = None) -> Column:
