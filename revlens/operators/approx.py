@@ -3,6 +3,11 @@
 Both use mergeable sketches (HyperLogLog++ and Greenwald-Khanna), built partially in
 each task and merged after the shuffle, so memory per group is fixed however hot the
 group is.
+
+A sketch has a fixed size per group (about 13 KB at 1% error), so it pays off for few,
+large groups such as days. For many small groups such as businesses, the exact
+two-level distinct count is cheaper: each task forwards its distinct (key, value) pairs,
+which are never more than its rows, instead of one sketch per key it has seen.
 """
 
 from __future__ import annotations
@@ -18,10 +23,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_estimate(df: DataFrame, key: str, value: str, out: str = "reviewers_estimate",
-                      rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per non-null ``key``: estimated number of distinct non-null ``value`` (0 when none)."""
+                      rsd: float | None = DISTINCT_RSD) -> DataFrame:
+    """Per non-null ``key``: estimated number of distinct non-null ``value`` (0 when none).
+
+    ``rsd=None`` counts exactly (a valid estimate with zero error).
+    """
+    measure = F.count_distinct(value) if rsd is None else F.approx_count_distinct(value, rsd)
     return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out)))
+            .groupBy(key).agg(measure.cast("double").alias(out)))
 
 
 def stars_quantiles_by_state(businesses: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

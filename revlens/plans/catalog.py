@@ -388,8 +388,9 @@ def business_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_reviewers_per_business_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewers of each business."""
+    # Businesses are many small groups: the exact count ships fewer bytes than sketches.
     reviews = _clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS)
-    return approx.distinct_estimate(reviews, "business_id", "user_id")
+    return approx.distinct_estimate(reviews, "business_id", "user_id", rsd=None)
 
 
 def distinct_reviewers_per_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
