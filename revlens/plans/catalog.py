@@ -424,3 +424,8 @@ def review_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good or bad label per review predicted from its text: (review_id, label, predicted)."""
     result = classify.train_label_model(_clean(spark, data_dir, "reviews"))
     return result.predictions.select("review_id", "label", "predicted")
+
+
+def review_label_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows, accuracy and bad-label recall of the review label model."""
+    return classify.train_label_model(_clean(spark, data_dir, "reviews")).metrics

@@ -16,3 +16,8 @@ def test_label_model_holdout_quality(spark, sf001):
     labelled = catalog._clean(spark, sf001, "reviews").where("stars is not null and text is not null")
     assert preds.count() == labelled.count()
     assert {r.predicted for r in preds.select("predicted").distinct().collect()} <= {"good", "bad"}
+
+
+def test_model_quality_query(spark, sf001):
+    m = catalog.review_label_model_quality(spark, sf001).first()
+    assert m.accuracy >= 0.88 and m.bad_recall >= 0.75
