@@ -2,8 +2,7 @@
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the raw tables as
 ``<name>.parquet`` or ``<name>.json`` (businesses, reviewers, reviews, tips, checkins,
-business_feed), and
-returns a lazy DataFrame. "Loaded" tables carry their declared schema
+business_feed), and returns a lazy DataFrame. "Loaded" tables carry their declared schema
 (``revlens.sources.tables``); "clean" tables are loaded and free of exact duplicate rows.
 Report-style defaults (state CA, city Santa Barbara, rating threshold 3, ten-row
 previews) are parameters of the underlying operators.
