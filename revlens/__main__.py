@@ -2,6 +2,7 @@
 
     python -m revlens reports --data DIR --out DIR [--state CA] [--city "Santa Barbara"]
     python -m revlens query NAME --data DIR [--out DIR] [--format parquet|csv|json]
+    python -m revlens stream JOB --source DIR --table DIR --checkpoint DIR [--every SECONDS]
     python -m revlens list
 
 Spark settings come from the usual places (``spark-submit --conf``, ``spark-defaults``);
@@ -17,6 +18,17 @@ import sys
 from revlens.plans import catalog, reports
 from revlens.session import build_session
 from revlens.streaming import catalog as streams
+from revlens.streaming import jobs
+
+# Streaming jobs by name: arriving raw files in, an output table out.
+STREAM_JOBS = {
+    "review_dedup": jobs.start_review_dedup,
+    "daily_review_stats": jobs.start_daily_review_stats,
+    "user_business_review_totals": jobs.start_user_business_review_totals,
+    "user_business_tip_totals": jobs.start_user_business_tip_totals,
+    "checkin_daily_counts": jobs.start_checkin_daily_counts,
+    "business_feed": jobs.start_business_feed,
+}
 
 
 def named_queries() -> dict:
@@ -42,6 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--data", required=True)
     q.add_argument("--out", help="write the result here instead of printing a preview")
     q.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    stream = sub.add_parser("stream", help="run a streaming job over arriving files")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--source", required=True, help="folder receiving raw Parquet files")
+    stream.add_argument("--table", required=True, help="output table folder")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder of this job")
+    stream.add_argument("--every", type=int, default=0,
+                        help="seconds between micro-batches; 0 processes what is there and stops")
     sub.add_parser("list", help="list the named queries")
     args = parser.parse_args(argv)
 
@@ -52,6 +71,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reports":
         reports.run_review_reports(spark, args.data, args.out, args.state, args.city).show(truncate=False)
         return 0
+    if args.command == "stream":
+        trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
+        STREAM_JOBS[args.job](spark, args.source, args.table, args.checkpoint, trigger=trigger).awaitTermination()
+        return 0
     queries = named_queries()
     if args.name not in queries:
         parser.error(f"unknown query {args.name!r}; see `python -m revlens list`")

@@ -6,6 +6,7 @@ import os
 
 from revlens.__main__ import main, named_queries
 from revlens.sources import sinks
+from revlens.streaming import jobs
 
 
 def test_list_and_query_and_reports(spark, sf001, scratch, capsys):
@@ -22,3 +23,12 @@ def test_list_and_query_and_reports(spark, sf001, scratch, capsys):
                                               "rating_label_counts_by_state", "running_tip_compliments"])
     assert sinks.read_csv(spark, os.path.join(rep, "city_top_rated"),
                           "business_id string, name string, stars float, review_count int").count() >= 0
+
+
+def test_stream_command_processes_available_files(spark, data_root, scratch):
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    source = os.path.join(scratch, "src")
+    os.makedirs(source)
+    os.link(f"{data_root}/odd/checkins.parquet", os.path.join(source, "checkins.parquet"))
+    assert main(["stream", "checkin_daily_counts", "--source", source, "--table", table, "--checkpoint", ckpt]) == 0
+    assert jobs.read_checkin_daily_counts(spark, table).count() > 0
