@@ -199,3 +199,31 @@ def test_same_rows_helper_detects_difference():
     except AssertionError:
         return
     raise AssertionError("difference not detected")
+
+
+def test_running_stats_on_a_hot_pair_match_brute_force(spark):
+    # One reviewer-business pair holds most rows, spread over a few dates with many
+    # same-date peers; a few other pairs are small.
+    rows = [dict(review_id=f"h{i}", user_id="hot", business_id="b", stars=float(1 + i % 5),
+                 date=D1 + dt.timedelta(days=i % 40)) for i in range(20000)]
+    rows += [dict(review_id=f"c{i}", user_id=f"u{i % 7}", business_id="b", stars=float(1 + i % 3),
+                  date=None if i % 11 == 0 else D1 + dt.timedelta(days=i % 5)) for i in range(300)]
+    out = running.running_review_stats(_reviews(spark, rows)).collect()
+    # Plain-Python reference: per pair, per date totals, accumulated in date order
+    # with the null date first.
+    daily = {}
+    for r in rows:
+        n, s = daily.get((r["user_id"], r["business_id"], r["date"]), (0, 0.0))
+        daily[(r["user_id"], r["business_id"], r["date"])] = (n + 1, s + r["stars"])
+    running_totals = {}
+    for (u, b) in {(k[0], k[1]) for k in daily}:
+        dates = sorted((k[2] for k in daily if k[:2] == (u, b)), key=lambda d: (d is not None, d or D1))
+        n = s = 0
+        for d in dates:
+            n, s = n + daily[(u, b, d)][0], s + daily[(u, b, d)][1]
+            running_totals[(u, b, d)] = (n, s / n)
+    want = {r["review_id"]: running_totals[(r["user_id"], r["business_id"], r["date"])] for r in rows}
+    got = {r.review_id: (r.num_user_business_reviews, r.avg_user_business_stars) for r in out}
+    assert got.keys() == want.keys()
+    for k, (n, mean) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - mean) < 1e-9
