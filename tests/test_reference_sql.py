@@ -12,8 +12,6 @@ from tests.compare import assert_same_rows
 
 TABLES = ("businesses", "reviewers", "reviews", "tips", "checkins", "business_feed")
 SQL = reference_sql()
-# Queries that run a stream end to end are checked at the small scale only.
-STREAMS = {n for n in SQL if n.endswith("_stream")}
 
 
 def _duckdb_rows(data_dir: str, sql: str):
@@ -27,11 +25,9 @@ def _query(name: str):
     return getattr(catalog, name, None) or getattr(streams, name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, data_root, name, folder):
-    if folder == "odd" and name in STREAMS:
-        pytest.skip("streams are compared on one folder")
     data_dir = f"{data_root}/{folder}"
     expected, columns = _duckdb_rows(data_dir, SQL[name])
     df = _query(name)(spark, data_dir)
