@@ -50,14 +50,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offers = (edges.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         lowered = (labels.join(offers, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                   .select("id", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = lowered.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = (lowered.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
+                  .select("id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
         nxt = materialize(jumped)
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
+        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = nxt.select("id", "label")
         if changed == 0:
             break
     else:
