@@ -76,5 +76,4 @@ RAW = {
     "reviews": RAW_REVIEW_SCHEMA,
     "tips": RAW_TIP_SCHEMA,
     "checkins": RAW_CHECKIN_SCHEMA,
-    "business_feed": RAW_FEED_SCHEMA,
 }

@@ -33,6 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None =
     if fmt is None:
         fmt = "parquet" if _exists(spark, f"{base}.parquet") or not _exists(spark, f"{base}.json") else "json"
     if fmt == "json":
+        if name not in schemas.RAW:
+            raise ValueError(f"{name} is read from Parquet only; its rows are already raw lines")
         return spark.read.schema(schemas.RAW[name]).option("mode", "PERMISSIVE").json(f"{base}.json")
     return spark.read.parquet(f"{base}.parquet")
 
