@@ -40,10 +40,11 @@ def word_set(text: Column | str) -> Column:
     """Sorted distinct lower-cased words (maximal runs of letters and digits) of a text.
 
     Splitting at separator runs yields the same words as extracting word runs, at a
-    fraction of the cost; the empty pieces at either end are dropped.
+    fraction of the cost; the empty pieces at either end are dropped. Only native array
+    functions are used (no per-element lambdas), so the expression stays cheap on long texts.
     """
     pieces = F.split(F.lower(_col(text)), NON_WORD)
-    return F.array_sort(F.array_distinct(F.filter(pieces, lambda w: w != F.lit(""))))
+    return F.sort_array(F.array_distinct(F.array_remove(pieces, "")))
 
 
 def is_json_object(text: Column | str) -> Column:
