@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,14 @@ def strip_space(text: Column | str) -> Column:
 
 
 def split_items(text: Column | str, sep: str = ",") -> Column:
-    """Array of the trimmed items of a delimited text; null text gives null."""
-    return F.transform(F.split(_col(text), sep), strip_space)
+    """Array of the trimmed items of a delimited text; null text gives null.
+
+    The text is stripped once and split at the separator together with the white space
+    around it, so every item comes out trimmed without a per-item expression; long lists
+    (thousands of friends or check-ins) stay a single native split.
+    """
+    around = f"[\\s\\p{{Z}}]*{re.escape(sep)}[\\s\\p{{Z}}]*"
+    return F.split(strip_space(text), around)
 
 
 def list_items(text: Column | str, sep: str = ",", absent: tuple[str, ...] = ()) -> Column:
@@ -33,7 +41,7 @@ def list_items(text: Column | str, sep: str = ",", absent: tuple[str, ...] = ())
     ``absent`` lists item texts that stand for "nothing", such as ``None`` in friend lists.
     """
     dropped = F.array(F.lit(""), *[F.lit(t) for t in absent])
-    return F.array_distinct(F.filter(split_items(text, sep), lambda x: ~F.array_contains(dropped, x)))
+    return F.array_except(split_items(text, sep), dropped)
 
 
 def word_set(text: Column | str) -> Column:
