@@ -77,9 +77,15 @@ def json_scan_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw business lines that are not exactly one JSON object: (line_no, line)."""
+    """Raw business lines that are not exactly one JSON object: (line_no, line).
+
+    The delivery is split into a parsed-rows output and a quarantine output, written apart
+    under a new folder; the quarantine is returned as written.
+    """
     feed = tables.read_table(spark, data_dir, "business_feed")
-    return json_lines.malformed_lines(feed).select("line_no", "line")
+    base = fresh_folder(spark, "business-feed")
+    json_lines.write_split_feed(feed, schemas.BUSINESS_SCHEMA, f"{base}/parsed", f"{base}/quarantine")
+    return spark.read.schema(schemas.RAW_FEED_SCHEMA).parquet(f"{base}/quarantine")
 
 
 def csv_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,19 @@ def split_feed(lines: DataFrame, schema: T.StructType, line_col: str = "line",
                keep: Sequence[str] = ("line_no",)) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantined raw lines) of one delivery, from a single classification."""
     return parse_lines(lines, schema, line_col, keep), malformed_lines(lines, line_col)
+
+
+def write_split_feed(lines: DataFrame, schema: T.StructType, parsed_path: str, quarantine_path: str,
+                     line_col: str = "line", keep: Sequence[str] = ("line_no",)) -> None:
+    """Write a delivery's parsed rows and its quarantined raw lines to separate Parquet folders.
+
+    The lines are classified once (cached while both outputs are written); each folder is
+    replaced if it exists.
+    """
+    lines = lines.persist()
+    try:
+        parsed, bad = split_feed(lines, schema, line_col, keep)
+        parsed.write.mode("overwrite").parquet(parsed_path)
+        bad.select(*keep, line_col).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        lines.unpersist()
