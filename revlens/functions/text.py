@@ -64,4 +64,7 @@ def is_json_object(text: Column | str) -> Column:
     """
     text = _col(text)
     wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce((wrapped == 1) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    # With exactly one element, the element is an object when the text opens with a brace
+    # after JSON white space; no second parse is needed.
+    opens_object = text.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce((wrapped == 1) & opens_object, F.lit(False))
