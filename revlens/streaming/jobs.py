@@ -91,6 +91,7 @@ def start_daily_review_stats(spark: SparkSession, source: str, table: str, check
 
 
 def read_daily_review_stats(spark: SparkSession, table: str) -> DataFrame:
+    """Current (date, review_rows, stars_avg, usefulness_sum) rows of the daily table."""
     return upsert.read_current(spark, table, ["date"], DAILY_REVIEW_SCHEMA)
 
 
@@ -113,6 +114,7 @@ def start_user_business_review_totals(spark: SparkSession, source: str, table: s
 
 
 def read_user_business_review_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Current per (user_id, business_id) review totals."""
     return upsert.read_current(spark, table, ["user_id", "business_id"], USER_BUSINESS_REVIEW_SCHEMA)
 
 
@@ -137,6 +139,7 @@ def start_user_business_tip_totals(spark: SparkSession, source: str, table: str,
 
 
 def read_user_business_tip_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Current per (user_id, business_id) tip totals."""
     return upsert.read_current(spark, table, ["user_id", "business_id"], USER_BUSINESS_TIP_SCHEMA)
 
 
@@ -159,6 +162,7 @@ def start_checkin_daily_counts(spark: SparkSession, source: str, table: str, che
 
 
 def read_checkin_daily_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current per (business_id, date) check-in counts."""
     return upsert.read_current(spark, table, ["business_id", "date"], CHECKIN_DAILY_SCHEMA)
 
 
