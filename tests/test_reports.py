@@ -26,6 +26,10 @@ def test_report_job_writes_and_overwrites(spark, sf001, scratch):
     assert second == first
     back = sinks.read_csv(spark, os.path.join(out, "city_avg_stars"), built["city_avg_stars"].schema)
     assert back.count() == first["city_avg_stars"]
+    # The daily series has a row for undated reviews: its null date is an empty first field.
+    lines = [line for f in glob.glob(os.path.join(out, "daily_review_stats", "part-*"))
+             for line in open(f).read().splitlines()]
+    assert len(lines) == first["daily_review_stats"] and any(line.startswith(",") for line in lines)
 
 
 def test_report_job_reads_json_lines_deliveries(spark, sf001, scratch):
