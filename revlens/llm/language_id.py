@@ -145,7 +145,7 @@ def _columns(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.where(at < lengths, data[np.minimum(begins + at, len(data) - 1)], 32)
 
 
-def document_probabilities(network: ByteNetwork, texts: pa.Array, block: int = 1024) -> np.ndarray:
+def document_probabilities(network: ByteNetwork, texts: pa.Array, block: int = 2048) -> np.ndarray:
     """Mean language probabilities over all bytes of each text; zeros for an empty one."""
     data, starts = text_bytes(texts)
     first, begins, lengths = windows(data, starts)
