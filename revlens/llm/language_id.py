@@ -9,12 +9,13 @@ so a batch of documents of any length runs as a few large matrix products per by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.llm.words import text_bytes
 
@@ -199,16 +200,18 @@ def _identify(model):
     return run
 
 
-def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text, lang).
+def identify_languages(docs: DataFrame, learn_from: Column, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``carry`` columns of ``docs`` (doc_id, text, lang), with lang_pred and score, for every row.
 
     ``learn_from`` marks the rows whose lang may be learned from; lang and doc_id are not
     used for predictions. ``score`` is the mean probability of the predicted language over
     the whole text. A null text, or one without a letter, is ``und`` with score 0, and so is
     every text when there is nothing to learn from. Repeated rows are answered one by one.
     """
-    labelled = docs.where(F.coalesce(learn_from, F.lit(False))).select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
+    labelled = docs.where(F.coalesce(learn_from, F.lit(False))).select(
+        "doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     model = docs.sparkSession.sparkContext.broadcast(train_network(labelled))
     text = F.col("text").cast("string")
-    return (docs.select(F.when(text.rlike("\\p{L}"), text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
-            .mapInArrow(_identify(model), "doc_id long, lang_pred string, score double"))
+    rows = docs.select(F.when(text.rlike("\\p{L}"), text).alias("read"), *[F.col(f"`{c}`") for c in carry])
+    kind = T.StructType([*rows.schema.fields[1:], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(_identify(model), kind)
