@@ -2,7 +2,7 @@
 
 A conversation is cut into windows of whole turns. Running totals of turn tokens place the
 cuts, so no turn depends on where an earlier window ended: a new window starts whenever the
-total crosses a multiple of half the budget, and around turns longer than that. Each window
+total crosses a multiple of half the free budget, and around turns longer than that. Each window
 repeats the system turn that opens the conversation and as much of the preceding turns as
 the history allowance permits; repeated turns are masked, so every assistant text is a
 training target exactly once.
@@ -47,17 +47,20 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> Da
     first ``n_repeated`` turns of a window repeat earlier ones. A window exceeds ``budget``
     tokens only where a single turn with its system turn does; turns stay whole.
     """
-    half = budget // 2
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                         role.alias("role"), text.alias("text"), (token_count(text) + 4).cast("long").alias("tokens"))
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Half of what the repeated system turn leaves of the budget.
+    taken = F.when(F.col("opening.role") == "system", F.col("opening.tokens")).otherwise(F.lit(0))
+    half = F.greatest(F.floor((F.lit(budget) - taken) / 2), F.lit(1))
     rows = (rows.withColumns({"at": F.row_number().over(order), "before": F.sum("tokens").over(so_far) - F.col("tokens"),
                               "last": F.lag("tokens").over(order),
                               "opening": F.first(F.struct("role", "text", "tokens")).over(so_far)})
-            .withColumn("starts", F.col("last").isNull() | (F.greatest("tokens", "last") > half)
-                        | (F.floor(F.col("before") / half) != F.floor((F.col("before") - F.col("last")) / half)))
+            .withColumn("half", half)
+            .withColumn("starts", F.col("last").isNull() | (F.greatest("tokens", "last") > F.col("half"))
+                        | (F.floor(F.col("before") / F.col("half")) != F.floor((F.col("before") - F.col("last")) / F.col("half"))))
             .withColumn("window", F.sum(F.col("starts").cast("int")).over(so_far)))
     # Where the next window opens: the nearest start after a turn, found by walking backwards.
     onward = Window.partitionBy("conv_id").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)

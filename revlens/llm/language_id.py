@@ -180,9 +180,11 @@ def train_network(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[
     languages = sorted(sizes)
     data, starts = text_bytes(rows["cut"])
     lengths = np.minimum(np.diff(starts), WINDOW)
+    short = np.arange(2, len(lengths), 3)  # a third is cut further, for texts that end early
+    lengths[short] = np.minimum(lengths[short], 5 + short * 7 % 40)
     network = ByteNetwork(len(languages))
     label = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
-    network.train(_columns(data, starts[:-1], lengths)[:, lengths > 8], label[lengths > 8])
+    network.train(_columns(data, starts[:-1], lengths)[:, lengths > 4], label[lengths > 4])
     return languages, network
 
 
