@@ -51,20 +51,23 @@ def word_set(text: Column | str) -> Column:
     fraction of the cost; the empty pieces at either end are dropped. Only native array
     functions are used (no per-element lambdas), so the expression stays cheap on long texts.
     """
-    pieces = F.split(F.lower(_col(text)), NON_WORD)
+    # Words are cut before they are lower-cased: lower-casing can add a combining mark.
+    pieces = F.split(F.lower(F.regexp_replace(_col(text), NON_WORD, " ")), " ")
     return F.sort_array(F.array_distinct(F.array_remove(pieces, "")))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is exactly one complete JSON object, surrounding spaces allowed.
 
-    Wrapping the text in brackets turns trailing content after the object (a second
-    object, stray characters) into an invalid array, so only a single well-formed object
-    yields an array of length one.
+    The lenient parsers stop reading after the first complete value. As the only element of
+    an array, and as the first of two, the text shows anything that follows the object;
+    the strict parser then rules out single quotes and other loose forms.
     """
     text = _col(text)
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     # With exactly one element, the element is an object when the text opens with a brace
     # after JSON white space; no second parse is needed.
     opens_object = text.rlike(r"^[ \t\r\n]*\{")
-    return F.coalesce((wrapped == 1) & opens_object, F.lit(False))
+    strict = F.try_parse_json(text).isNotNull()
+    return F.coalesce(opens_object & alone & followed & strict, F.lit(False))

@@ -7,7 +7,7 @@ distinct value rather than one per fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import local_datetime
@@ -146,3 +146,24 @@ def state_monthly_review_stats(reviews_business: DataFrame) -> DataFrame:
     return (reviews_business.where(F.col("date").isNotNull())
             .groupBy("state", F.date_format("date", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("review_rows"), F.avg("stars").alias("stars_avg")))
+
+
+def business_review_bursts(reviews: DataFrame, days: int = 7) -> DataFrame:
+    """Per business, the ``days`` consecutive days with most reviews, and the ratings outside them.
+
+    A span starts on a day with a review; of equally busy spans the earliest counts. Reviews
+    are summed per day first, so the windows run over days, not over reviews.
+    """
+    rated = F.when(~F.isnan("stars"), F.col("stars").cast("double"))
+    daily = (reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+             .groupBy("business_id", "date")
+             .agg(F.count(F.lit(1)).alias("n"), F.count(rated).alias("rated"), F.coalesce(F.sum(rated), F.lit(0.0)).alias("stars")))
+    span = Window.partitionBy("business_id").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
+    spans = daily.select("business_id", "date", *[F.col(c) for c in ("n", "rated", "stars")],
+                         *[F.sum(c).over(span).alias(f"week_{c}") for c in ("n", "rated", "stars")])
+    best = F.max_by(F.struct("date", "week_n", "week_rated", "week_stars"), F.struct("week_n", -F.unix_date("date"))).alias("w")
+    total = spans.groupBy("business_id").agg(best, *[F.sum(c).alias(c) for c in ("n", "rated", "stars")])
+    return total.select(
+        "business_id", F.col("w.date").alias("week_start"), F.col("w.week_n").alias("week_reviews"),
+        F.try_divide("w.week_stars", "w.week_rated").alias("week_avg_stars"), (F.col("n") - F.col("w.week_n")).alias("other_reviews"),
+        F.try_divide(F.col("stars") - F.col("w.week_stars"), F.col("rated") - F.col("w.week_rated")).alias("other_avg_stars"))

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every group well
-# inside a 5% error bound, and small groups are counted exactly by linear counting.
+# Relative standard deviation of the distinct-count sketch; for large groups 1% stays
+# well inside a 5% error bound. In a group of under 20 values a single hash collision already
+# exceeds it, so small groups should be counted exactly.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000

@@ -75,5 +75,6 @@ def train_label_model(reviews: DataFrame, threshold: float = 3.0, smoothing: flo
         F.count(F.lit(1)).alias("held_out_rows"),
         F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
         (F.count_if((F.col("label") == "bad") & (F.col("predicted") == "bad"))
-         / F.count_if(F.col("label") == "bad")).alias("bad_recall"))
+         ).alias("_found"), F.count_if(F.col("label") == "bad").alias("_bad")).select(
+        "held_out_rows", "accuracy", F.try_divide("_found", "_bad").alias("bad_recall"))
     return LabelModelResult(predictions, metrics)

@@ -52,6 +52,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         lowered = (labels.join(offers, "id", "left")
                    .select("id", F.col("label").alias("old"),
                            F.least("label", F.coalesce("offer", "label")).alias("label")))
+        # Written before it is joined with itself: the edges are read once, and the label of
+        # a giant component can be split over several tasks.
+        lowered = materialize(lowered)
         parent = lowered.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = (lowered.join(parent, "label", "left")
                   .select("id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
@@ -69,7 +72,7 @@ def friend_graph_components(reviewers: DataFrame) -> DataFrame:
     """(user_id, component, component_size) for every member."""
     nodes, edges = friend_graph(reviewers)
     comp = connected_components(nodes, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = materialize(comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     return comp.join(sizes, "component").select(F.col("id").alias("user_id"), "component", "component_size")
 
 

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import materialize
+
 
 def _present(ids: DataFrame, key: str, flag: str) -> DataFrame:
-    return ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    # Written out first: joined straight from the aggregation, a side keeps its partitioning,
+    # and a hot key on the other side could not be split over several tasks.
+    return materialize(ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True)))
 
 
 def orphans(facts: DataFrame, businesses: DataFrame, reviewers: DataFrame, columns: list[str]) -> DataFrame:
@@ -85,5 +89,6 @@ def copied_texts(reviews: DataFrame, min_ids: int = 2) -> DataFrame:
               .agg(F.count_distinct("review_id").alias("review_ids"),
                    F.count_distinct("business_id").alias("businesses"))
               .where(F.col("review_ids") >= min_ids))
+    counts = materialize(counts)  # so that one very common text can be split over tasks
     texts = keyed.select("_h", "text").join(counts.select("_h"), "_h", "left_semi").dropDuplicates(["_h"])
     return texts.join(counts, "_h").select("text", "review_ids", "businesses")

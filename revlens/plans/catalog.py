@@ -17,6 +17,7 @@ from revlens.operators import (activity, approx, classify, enrich, graph, integr
                                quality, running, similarity, summaries)
 from revlens.operators.quality import drop_exact_duplicates
 from revlens.plans import reports
+from revlens.streaming import compaction
 from revlens.session import fresh_folder
 from revlens.sources import json_lines, schemas, sinks, tables
 
@@ -76,6 +77,17 @@ def json_scan_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.parse_lines(feed, schemas.BUSINESS_SCHEMA)
 
 
+def json_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw business lines under the schema that they themselves suggest.
+
+    The feed table holds its delivery line by line, so the lines are written out as a JSON
+    Lines folder first, which is then read without a declared schema.
+    """
+    path = fresh_folder(spark, "business-feed-lines")
+    tables.read_table(spark, data_dir, "business_feed").select("line").write.text(path)
+    return json_lines.read_json_lines(spark, path)
+
+
 def feed_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw business lines that are not exactly one JSON object: (line_no, line).
 
@@ -347,7 +359,8 @@ def reviewer_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review texts posted under several review ids."""
-    return integrity.copied_texts(_clean(spark, data_dir, "reviews"))
+    # Distinct counts ignore repeated rows, so the text is not shuffled to drop them.
+    return integrity.copied_texts(_loaded(spark, data_dir, "reviews"))
 
 
 # ---------------------------------------------------------------- packed text columns
@@ -402,7 +415,8 @@ def distinct_reviewers_per_business_approx(spark: SparkSession, data_dir: str) -
 def distinct_reviewers_per_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active reviewers per day."""
     reviews = _clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS)
-    return approx.distinct_estimate(reviews, "date", "user_id")
+    # Many days have few reviewers, where one collision in a sketch is a large error.
+    return approx.distinct_estimate(reviews, "date", "user_id", rsd=None)
 
 
 def business_stars_quantiles_by_state_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,3 +449,17 @@ def review_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_label_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows, accuracy and bad-label recall of the review label model."""
     return classify.train_label_model(_clean(spark, data_dir, "reviews")).metrics
+
+
+# ---------------------------------------------------------------- change logs, bursts
+
+def streaming_upsert_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every key in the change log of the upsert tables, from a stored snapshot."""
+    snapshots = fresh_folder(spark, "upsert-snapshots")
+    compaction.fold_changes(spark, tables.read_table(spark, data_dir, "stream_changes"), snapshots)
+    return compaction.read_snapshot(spark, snapshots)
+
+
+def business_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest seven days of each business, and its ratings then and otherwise."""
+    return activity.business_review_bursts(_clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS))

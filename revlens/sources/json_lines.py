@@ -21,8 +21,8 @@ def read_json_lines(spark: SparkSession, path: str | list[str],
                     schema: T.StructType | None = None, mode: str = "PERMISSIVE") -> DataFrame:
     """Read JSON Lines files under a declared schema, or infer one when none is given.
 
-    An empty schema counts as no schema. Without a schema Spark samples the files and
-    infers column types (integers become bigint, reals double, columns sorted by name).
+    An empty schema counts as no schema. Without a schema Spark reads the files once more
+    and infers column types (integers become bigint, reals double, columns sorted by name).
     """
     reader = spark.read.option("mode", mode)
     if schema is not None and len(schema.fields) > 0:

@@ -1,6 +1,7 @@
 """Named streaming queries over a folder of raw tables.
 
-Each function streams one raw table of ``data_dir`` (``<name>.parquet``) through its job
+Each function streams one raw table of ``data_dir`` (``<name>.parquet``, a file or a folder
+of part files) through its job
 until all available input is processed (an ``availableNow`` trigger), then returns the
 job's output table. Output and checkpoint live in a new folder under the shared
 checkpoint folder, so each call is one clean run.
@@ -14,9 +15,23 @@ from revlens.session import fresh_folder
 from revlens.streaming import jobs
 
 
+def _source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder to stream for a raw table, and a filter for the names of its files.
+
+    A table stored as a folder of part files is streamed as it is; of a single file, its
+    parent folder is streamed with a filter for that file.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table to stream at {path}")
+    return (str(path), None) if files.getFileStatus(path).isDirectory() else (data_dir, f"{table}.parquet")
+
+
 def _run(spark: SparkSession, data_dir: str, table: str, start, read, purpose: str) -> DataFrame:
     base = fresh_folder(spark, purpose)
-    query = start(spark, data_dir, f"{base}/table", f"{base}/checkpoint", glob=f"{table}.parquet")
+    source, glob = _source(spark, data_dir, table)
+    query = start(spark, source, f"{base}/table", f"{base}/checkpoint", glob=glob)
     query.awaitTermination()
     return read(spark, f"{base}/table")
 

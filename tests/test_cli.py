@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from revlens.__main__ import main, named_queries
 from revlens.sources import sinks
@@ -29,6 +30,6 @@ def test_stream_command_processes_available_files(spark, data_root, scratch):
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     source = os.path.join(scratch, "src")
     os.makedirs(source)
-    os.link(f"{data_root}/odd/checkins.parquet", os.path.join(source, "checkins.parquet"))
+    shutil.copyfile(f"{data_root}/odd/checkins.parquet", os.path.join(source, "checkins.parquet"))
     assert main(["stream", "checkin_daily_counts", "--source", source, "--table", table, "--checkpoint", ckpt]) == 0
     assert jobs.read_checkin_daily_counts(spark, table).count() > 0

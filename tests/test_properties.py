@@ -115,5 +115,5 @@ def test_list_items_matches_python(spark, texts):
 def test_word_set_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.w for r in df.select(word_set("t").alias("w")).collect()]
-    want = [sorted({w.lower() for w in regex.findall(r"[\p{L}\p{Nd}]+", t.lower())}) for t in texts]
+    want = [sorted({w.lower() for w in regex.findall(r"[\p{L}\p{Nd}]+", t)}) for t in texts]
     assert got == want

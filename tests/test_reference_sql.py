@@ -10,7 +10,7 @@ from revlens.plans.reference_sql import reference_sql
 from revlens.streaming import catalog as streams
 from tests.compare import assert_same_rows
 
-TABLES = ("businesses", "reviewers", "reviews", "tips", "checkins", "business_feed")
+TABLES = ("businesses", "reviewers", "reviews", "tips", "checkins", "business_feed", "stream_changes")
 SQL = reference_sql()
 
 
