@@ -23,6 +23,7 @@ from revlens.llm.workspace import Workspace
 # Marked (1) and ignored (0) positions of the windows, six marked words each.
 MASKS = ("110110011", "101001110001", "1100101000011", "111111")
 MIN_TABLE_BITS, MAX_TABLE_BITS = 1 << 16, 1 << 27  # 8 KB to 16 MB
+SHIFTS = (0, 12, 24, 36)  # four overlapping slices of a seed are its places in the table
 
 
 def seeds(hashes: np.ndarray, first: np.ndarray, masks=MASKS) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +48,8 @@ def _seed_lists(table=None):
         for batch in batches:
             words, first = word_hashes(batch.column(1))
             at, value = seeds(words, first)
-            if bits is not None:
-                place = value & np.uint64(len(bits) * 64 - 1)
+            for shift in SHIFTS if bits is not None else ():
+                place = (value >> np.uint64(shift)) & np.uint64(len(bits) * 64 - 1)
                 hit = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
                 at, value = at[hit], value[hit]
             order = np.argsort(at, kind="stable")
@@ -113,10 +114,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     item_seeds = items.select(F.col("id").alias("item_id"), F.explode(F.arrays_zip("positions", "seeds")).alias("s"))
     item_seeds = work.save(item_seeds.select("item_id", F.col("s.positions").alias("item_at"), F.col("s.seeds").alias("seed")), "item-seeds")
     count = item_seeds.count()
-    size = min(MAX_TABLE_BITS, max(MIN_TABLE_BITS, 1 << (32 * count).bit_length()))
-    place = F.col("seed").bitwiseAND(F.lit(size - 1))
-    filled = (item_seeds.select(F.shiftrightunsigned(place, 6).alias("word"),
-                                F.expr(f"shiftleft(1L, cast(seed & 63 as int))").alias("bit"))
+    size = min(MAX_TABLE_BITS, max(MIN_TABLE_BITS, 1 << (64 * count).bit_length()))
+    places = F.array(*[F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(size - 1)) for shift in SHIFTS])
+    filled = (item_seeds.select(F.explode(places).alias("place"))
+              .select(F.shiftrightunsigned("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit"))
               .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(size // 64, np.uint64)
     table[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
