@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import mix, word_hashes
+from revlens.llm.words import blocks, mix, word_hashes
 from revlens.llm.workspace import Workspace
 
 # Marked (1) and ignored (0) positions of the windows, six marked words each.
@@ -46,21 +46,25 @@ def _seed_lists(table=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value if table else None
         for batch in batches:
-            words, first = word_hashes(batch.column(1))
-            at, value = seeds(words, first)
-            for shift in SHIFTS if bits is not None else ():
-                place = (value >> np.uint64(shift)) & np.uint64(len(bits) * 64 - 1)
-                hit = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                at, value = at[hit], value[hit]
-            order = np.argsort(at, kind="stable")
-            at, value = at[order], value[order]
-            text = np.searchsorted(first, at, "right") - 1
-            lists = [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words.view(np.int64)))]
-            offsets = pa.array(np.searchsorted(at, first).astype(np.int32))
-            lists += [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in
-                      ((at - first[text]).astype(np.int32), value.view(np.int64))]
-            out = pa.RecordBatch.from_arrays([batch.column(0), *lists], ["id", "words", "positions", "seeds"])
-            yield out if bits is None else out.filter(pa.array(np.diff(np.searchsorted(at, first)) > 0))
+            all_words, all_first = word_hashes(batch.column(1))
+            for begin, end in blocks(all_first):  # a block's seeds take many times the memory of its words
+                first = all_first[begin:end + 1] - all_first[begin]
+                words = all_words[all_first[begin]:all_first[end]]
+                at, value = seeds(words, first)
+                for shift in SHIFTS if bits is not None else ():
+                    place = (value >> np.uint64(shift)) & np.uint64(len(bits) * 64 - 1)
+                    hit = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                    at, value = at[hit], value[hit]
+                order = np.argsort(at, kind="stable")
+                at, value = at[order], value[order]
+                text = np.searchsorted(first, at, "right") - 1
+                offsets = np.searchsorted(at, first)
+                lists = [pa.ListArray.from_arrays(pa.array(o.astype(np.int32)), pa.array(x)) for o, x in
+                         ((first, words.view(np.int64)), (offsets, (at - first[text]).astype(np.int32)),
+                          (offsets, value.view(np.int64)))]
+                out = pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), *lists],
+                                                 ["id", "words", "positions", "seeds"])
+                yield out if bits is None else out.filter(pa.array(np.diff(offsets) > 0))
     return run
 
 
