@@ -1,17 +1,16 @@
 """Language-model scores of whole documents from a log-frequency Bloom filter.
 
 Counting covers the whole training corpus and runs as Spark aggregations over word and
-word-pair hashes. The model keeps what is frequent enough to matter: words and pairs that
-make up at least ``1 / MODEL_SIZE`` of all tokens, so it never holds more than
-``MODEL_SIZE`` of either, whatever the size of the corpus. Their counts are rounded to
-powers of two and stored in a Bloom filter: an n-gram of level q is inserted q times, with
-the level as part of the key, and a reader probes level after level until one is missing.
-The filter is broadcast; a document is scored with interpolated word and pair
-probabilities, and rarer words share the probability that the frequent ones leave.
-
-The base score is exact: it needs the count of every word, so words below the model's
-threshold are joined with the full table of word counts. No such word makes up more than
-``1 / MODEL_SIZE`` of the tokens, so the join has no hot keys.
+word-pair hashes. What makes up at least ``1 / FILTER_SIZE`` of all tokens is broadcast:
+words with their counts, and pairs in a Bloom filter, with counts rounded down to powers of
+two. A pair of level q is inserted q times, with the level as part of the key, and a reader
+probes level after level until one is missing. All rarer words and pairs are joined with the
+full tables of counts, so every n-gram counts at every size of the corpus. None of them
+makes up more than ``1 / FILTER_SIZE`` of the tokens, so the join has no hot keys.
+
+A token's probability interpolates that of the word after its predecessor and that of the
+word alone. Its logarithm is the one of the word alone plus what a known pair adds, so words
+and pairs can be looked up apart and summed per document.
 """
 
 from __future__ import annotations
@@ -20,18 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import mix, word_hashes
+from revlens.llm.words import blocks, mix, word_hashes
 from revlens.llm.workspace import Workspace
 
-MODEL_SIZE = 1 << 21
+FILTER_SIZE = 1 << 21  # the most words, and the most pairs, that are broadcast
 END = np.uint64(0x0E0D)  # stands for the end of a text, after its last word
 START = np.uint64(0x57A7)
-PROBES = 4
-BITS_PER_LEVEL = 10
-MIX_SAMPLE = 200  # training documents that set the weight of word pairs
+PROBES = 8
+BITS_PER_LEVEL = 20  # with so many bits, one in 7000 unknown pairs at most is taken for a known one
+BLOCK_TOKENS = 1 << 20
+PAIR_WEIGHT = 0.2
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,18 +54,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["h", "c"])
 
 
-def _count_pairs(frequent):
-    """Counts of pairs whose words are both frequent; no other pair can be."""
+def _in_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(begin, end, tokens, first) of ranges of texts that bound the memory for their pairs."""
+    tokens, first = _tokens(texts)
+    for begin, end in blocks(first, BLOCK_TOKENS):
+        yield begin, end, tokens[first[begin]:first[end]], first[begin:end + 1] - first[begin]
+
+
+def _contexts(counts: np.ndarray, first: np.ndarray, texts: int) -> np.ndarray:
+    """The count of each token's predecessor; every text has a start."""
+    before = np.concatenate([[0], counts[:-1]])
+    before[first[:-1]] = texts
+    return before
+
+
+def _count_pairs(frequent, texts: int):
+    """Counts of pairs (h, c, r, before, word): r multiplies the counts of their frequent words, the others are named."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value[0]
+        known, counts = frequent.value
         for batch in batches:
-            tokens, first = _tokens(batch.column(0))
-            _, pair = _pairs(tokens, first)
-            common = _find(known, tokens) >= 0
-            before = np.concatenate([[True], common[:-1]])
-            before[first[:-1]] = True
-            found, n = np.unique(pair[common & before], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["h", "c"])
+            for _, _, tokens, first in _in_blocks(batch.column(0)):
+                before, pair = _pairs(tokens, first)
+                found, at, n = np.unique(pair, return_index=True, return_counts=True)
+                count = _counts(known, counts, tokens)
+                context, count = _contexts(count, first, texts)[at], count[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(np.maximum(context, 1.0) * np.maximum(count, 1.0)),
+                     pa.array(before[at].view(np.int64), mask=context > 0), pa.array(tokens[at].view(np.int64), mask=count > 0)],
+                    ["h", "c", "r", "before", "word"])
     return run
 
 
@@ -77,6 +93,12 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(known[at] == wanted, at, -1)
 
 
+def _counts(known: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The count of each wanted hash, 0 for those that are not in ``known``."""
+    at = _find(known, wanted)
+    return np.where(at >= 0, counts[at], 0) if len(known) else np.zeros(len(wanted), np.int64)
+
+
 class LogFrequencyFilter:
     """Quantised counts in a Bloom filter: level q of a count c is 1 + floor(log2(c / least))."""
 
@@ -84,26 +106,25 @@ class LogFrequencyFilter:
         self.words, self.least = words, least
 
     @staticmethod
-    def positions(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
-        """The filter bits of a level of each key."""
+    def starts(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """(start, step) of the places of a level of each key."""
         h = mix(keys + np.uint64(level * 0x632BE59BD9B4E019 % (1 << 64)))
-        step = mix(h) | np.uint64(1)
-        for k in range(PROBES):
-            yield (h + np.uint64(k) * step) & np.uint64(bits - 1)
+        return h, mix(h) | np.uint64(1)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The stored counts (the middle of their level), 0 for unknown keys."""
-        levels, open_rows, level = np.zeros(len(keys)), np.arange(len(keys)), 1
-        bits = len(self.words) * 64
+        """The stored counts, rounded down to ``least`` times a power of two; 0 for unknown keys."""
+        levels, open_rows, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+        last = np.uint64(len(self.words) * 64 - 1)
         while len(open_rows):
-            hit = np.ones(len(open_rows), bool)
-            for at in self.positions(keys[open_rows], level, bits):
-                hit &= (self.words[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-            open_rows = open_rows[hit]
+            at, step = self.starts(keys[open_rows], level)
+            for _ in range(PROBES):
+                place = at & last
+                hit = (self.words[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                open_rows, step = open_rows[hit], step[hit]
+                at = at[hit] + step
             levels[open_rows] = level
             level += 1
-        middle = self.least * 2.0 ** (levels - 1) * (1.0 if self.least == 1 else 1.4)
-        return np.where(levels > 0, middle, 0.0)
+        return np.where(levels > 0, self.least * 2.0 ** (levels - 1), 0.0)
 
 
 def build_filter(counts: DataFrame, least: int) -> LogFrequencyFilter:
@@ -118,7 +139,8 @@ def build_filter(counts: DataFrame, least: int) -> LogFrequencyFilter:
             keys = batch.column(0).to_numpy().view(np.uint64)
             level = batch.column(1).to_numpy()
             for q in range(1, int(level.max(initial=0)) + 1):
-                at = np.concatenate(list(LogFrequencyFilter.positions(keys[level >= q], q, bits)))
+                start, step = LogFrequencyFilter.starts(keys[level >= q], q)
+                at = np.concatenate([start + np.uint64(k) * step for k in range(PROBES)]) & np.uint64(bits - 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((at >> np.uint64(6)).astype(np.int64)),
                      pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["word", "bit"])
@@ -130,52 +152,51 @@ def build_filter(counts: DataFrame, least: int) -> LogFrequencyFilter:
     return LogFrequencyFilter(words, least)
 
 
-def _probabilities(tokens: np.ndarray, first: np.ndarray, model: dict, seen_once: int = 0):
-    """(pair, single): the two probabilities of each token; ``seen_once`` discounts its own occurrence."""
-    before, pair = _pairs(tokens, first)
-    kinds, at = np.unique(tokens, return_inverse=True)
-    count = model["words"].counts(kinds)[at]
-    context = np.concatenate([[0.0], count[:-1]])
-    context[first[:-1]] = model["texts"]
-    single = np.where(count > 0, count * model["scale"], model["rest"])
-    kinds, at = np.unique(pair, return_inverse=True)
-    together = np.maximum(model["pairs"].counts(kinds)[at] - seen_once, 0.0)
-    return np.minimum(together / np.maximum(context, 1.0), 1.0) * (context > 0), np.minimum(single, 1.0)
+def _times_counts(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """``pairs`` with ``r`` multiplied by the count of the word that ``column`` names, if any."""
+    found = pairs.where(F.col(column).isNotNull()).join(words.select(F.col("h").alias(column), F.col("c").alias("times")), column)
+    return pairs.where(F.col(column).isNull()).unionByName(found.withColumn("r", F.col("r") * F.col("times")).drop("times"))
+
+
+_SUMS = pa.struct([("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+
 
+def _score(frequent, pairs, n: int, texts: int, total: float, weight: float):
+    """mapInArrow over (doc_id, text, held_out): a row of sums per document, and the words and pairs to look up.
 
-def _score(frequent, model, total: float):
-    """mapInArrow over (doc_id, text, held_out): a row of sums per document, and its rarer words."""
+    The sums take these words and pairs as unknown.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
-        logs = np.log10(counts + 0.1)
         for batch in batches:
-            tokens, first = _tokens(batch.column(1))
-            n = np.diff(first)
-            pair, single = _probabilities(tokens, first, model.value)
-            weight = model.value["weight"]
-            log = np.log10(weight * pair + (1 - weight) * single)
-            at = _find(known, tokens)
-            base = np.where(at >= 0, logs[at] if len(logs) else 0.0, 0.0)
-            rows = len(n)
-            sums = [np.add.reduceat(x, first[:-1]) if rows else np.empty(0) for x in (base, log, (at >= 0).astype(float))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(mix(np.arange(rows, dtype=np.uint64)).view(np.int64)),
-                 pa.array(np.zeros(rows, np.int64)), pa.array(n), pa.array(sums[2].astype(np.int64)),
-                 pa.array(sums[0] - n * np.log10(total)), pa.array(sums[1])], _SCORED)
-            rare = np.flatnonzero(at < 0)
-            text = np.searchsorted(first, rare, "right") - 1
-            order = np.lexsort((tokens[rare], text))
-            text, word = text[order], tokens[rare][order]
-            new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (word[1:] != word[:-1])])[:len(text)])
-            times = np.diff(np.concatenate([new, [len(text)]]))
-            ids, held = batch.column(0).take(pa.array(text[new])), batch.column(2).take(pa.array(text[new]))
-            none, zero = pa.array(np.zeros(len(new), np.int64)), pa.array(np.zeros(len(new)))
-            yield pa.RecordBatch.from_arrays([ids, held, pa.array(word[new].view(np.int64)), pa.array(times),
-                                              none, none, zero, zero], _SCORED)
+            for begin, end, tokens, first in _in_blocks(batch.column(1)):
+                ids, size = batch.column(0).slice(begin, end - begin), np.diff(first)
+                _, pair = _pairs(tokens, first)
+                count = _counts(known, counts, tokens)
+                context = _contexts(count, first, texts)
+                score = np.log10((1 - weight) * np.maximum(count, 1) / (n + 1))
+                both = np.flatnonzero((count > 0) & (context > 0))
+                kinds, at = np.unique(pair[both], return_inverse=True)
+                together = np.zeros(len(tokens))
+                together[both] = np.minimum(pairs.value.counts(kinds)[at], np.minimum(count[both], context[both]))
+                hit = np.flatnonzero(together)
+                score[hit] += np.log10(1 + weight / (1 - weight) * together[hit] * (n + 1) / (count[hit] * context[hit].astype(float)))
+                base, seen, score = (np.add.reduceat(x, first[:-1]) for x in (np.log10(count + 0.1), (count > 0).astype(np.int64), score))
+                sums = pa.StructArray.from_arrays(
+                    [batch.column(2).slice(begin, end - begin), pa.array(size), pa.array(seen),
+                     pa.array(base - size * np.log10(total)), pa.array(score)], fields=list(_SUMS))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(mix(np.arange(begin, end, dtype=np.uint64)).view(np.int64)),
+                                                  pa.array(np.zeros(len(size), np.int64)), sums], _SCORED)
+                rare, apart = np.flatnonzero(count == 0), np.flatnonzero(together == 0)
+                wanted = np.concatenate([tokens[rare], pair[apart]])
+                text = np.searchsorted(first, np.concatenate([rare, apart]), "right") - 1
+                _, at, times = np.unique(wanted + mix(text.astype(np.uint64)), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(text[at])), pa.array(wanted[at].view(np.int64)), pa.array(times),
+                                                  pa.nulls(len(at), _SUMS)], _SCORED)
     return run
 
 
-_SCORED = ["doc_id", "held_out", "h", "times", "n_tokens", "n_known", "base", "score"]
+_SCORED = ["doc_id", "h", "times", "sums"]
 
 
 def score_documents(docs: DataFrame, learn_from) -> DataFrame:
@@ -184,9 +205,9 @@ def score_documents(docs: DataFrame, learn_from) -> DataFrame:
     ``docs`` has doc_id and text; ``learn_from`` is a boolean Column over them that marks
     the training documents. Tokens are the words of a text and its end. ``base_score`` sums
     log10((c + 0.1) / (N + 0.1 * (V + 1))) with c the token's training count; ``score`` is
-    the log10 probability under the filter model. A null or empty text has one token, its
-    end. Rows that repeat a doc_id are scored as one document holding all their texts.
-    Without training documents every token has the same probability.
+    the log10 probability under the model of words and pairs. A null or empty text has one
+    token, its end. Rows that repeat a doc_id are scored as one document holding all their
+    texts. Without training documents every token has the same probability.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "ngram-scoring")
@@ -194,36 +215,35 @@ def score_documents(docs: DataFrame, learn_from) -> DataFrame:
                        (~F.coalesce(learn_from, F.lit(False))).alias("held_out"))
     training = docs.where("not held_out").select("text")
     words = work.save(training.mapInArrow(_count_words, "h long, c long").groupBy("h").agg(F.sum("c").alias("c")), "words")
-    n, v = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    least = max(1, -(-n // MODEL_SIZE))
-    frequent = work.save(words.where(F.col("c") >= least), "frequent")
-    table = frequent.toArrow()  # at most MODEL_SIZE rows, because each holds that share of the tokens
+    n, v, texts = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.coalesce(
+        F.sum(F.when(F.col("h") == int(END), F.col("c"))), F.lit(0))).first()
+    least = 1 << (max(1, -(-n // FILTER_SIZE)) - 1).bit_length()
+    table = words.where(F.col("c") >= least).toArrow()  # at most FILTER_SIZE rows, because each holds that share of the tokens
     keys, counts = table["h"].to_numpy().view(np.uint64), table["c"].to_numpy()
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    known = spark.sparkContext.broadcast((keys, counts))
-    pairs = work.save(training.mapInArrow(_count_pairs(known), "h long, c long")
-                      .groupBy("h").agg(F.sum("c").alias("c")).where(F.col("c") >= least), "pairs")
-    singles = build_filter(frequent, least)
-    stored, held = float(singles.counts(keys).sum()), float(counts.sum())
-    end = counts[keys == END]
-    model = {"words": singles, "pairs": build_filter(pairs, least), "texts": float(end[0]) if len(end) else 0.0,
-             "scale": held / stored / (n + 1) if stored else 0.0,
-             "rest": (n - held + 1) / (v - len(keys) + 1) / (n + 1), "weight": 0.2}
-    sample = training.limit(MIX_SAMPLE).select(F.substring("text", 1, 20_000).alias("text")).toArrow()
-    if sample.num_rows:
-        pair, single = _probabilities(*_tokens(sample["text"]), model, seen_once=1)
-        for _ in range(20):  # expectation maximisation of the one mixing weight
-            part = model["weight"] * pair
-            model["weight"] = float(np.clip(np.mean(part / (part + (1 - model["weight"]) * single)), 1e-4, 0.95))
-    scored = docs.select("doc_id", "text", "held_out").mapInArrow(
-        _score(known, spark.sparkContext.broadcast(model), n + 0.1 * (v + 1)),
-        "doc_id long, held_out boolean, h long, times long, n_tokens long, n_known long, base double, score double")
+    known = spark.sparkContext.broadcast((keys[order], counts[order]))
     rare = words.where(F.col("c") < least)
-    return (scored.join(rare, "h", "left")
-            .groupBy("doc_id").agg(
-                F.bool_and("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.col("n_known") + F.when(F.col("c").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-                F.lit(n).cast("long").alias("train_tokens"),
-                F.sum(F.col("base") + F.col("times") * F.log10(F.coalesce("c", F.lit(0)) + F.lit(0.1))).alias("base_score"),
-                F.sum("score").alias("score")))
+    counted = work.save(training.mapInArrow(_count_pairs(known, texts), "h long, c long, r double, before long, word long")
+                        .groupBy("h").agg(F.sum("c").alias("c"), *(F.max(x).alias(x) for x in ("r", "before", "word"))), "pairs")
+    partial = F.col("before").isNotNull() | F.col("word").isNotNull()
+    completed = work.save(_times_counts(_times_counts(counted.where(partial), "before", rare), "word", rare).select("h", "c", "r"), "rare-pairs")
+    pairs = counted.where(~partial).select("h", "c", "r").union(completed)
+    weight = PAIR_WEIGHT
+    stored = build_filter(counted.where(F.col("c") >= least).select("h", "c"), least)
+    scored = docs.select("doc_id", "text", "held_out").mapInArrow(
+        _score(known, spark.sparkContext.broadcast(stored), n, texts, n + 0.1 * (v + 1), weight),
+        "doc_id long, h long, times long, sums struct<held_out boolean, n_tokens long, n_known long, base double, score double>")
+    rounded = F.pow(F.lit(2.0), F.floor(F.log2("c") + F.lit(1e-9)))
+    added = F.log10(1 + F.lit(weight / (1 - weight) * (n + 1)) * rounded / F.col("r"))
+    lookup = rare.select("h", "c", F.log10("c").alias("added")).union(
+        pairs.where(F.col("c") < least).select("h", F.lit(None).cast("long"), added))
+    found = F.when(F.col("c").isNotNull(), F.col("times"))
+    base = found * (F.log10(F.col("c") + F.lit(0.1)) - F.log10(F.lit(0.1)))
+
+    def total(name: str, looked_up: Column) -> Column:
+        return (F.sum(f"sums.{name}") + F.coalesce(F.sum(looked_up), F.lit(0))).alias(name)
+
+    return (scored.join(lookup, "h", "left").groupBy("doc_id")
+            .agg(F.bool_and("sums.held_out").alias("held_out"), F.sum("sums.n_tokens").alias("n_tokens"), total("n_known", found),
+                 F.lit(n).cast("long").alias("train_tokens"), total("base", base).alias("base_score"),
+                 total("score", F.col("times") * F.col("added"))))
