@@ -31,7 +31,6 @@ START = np.uint64(0x57A7)
 PROBES = 8
 BITS_PER_LEVEL = 20  # with so many bits, one in 7000 unknown pairs at most is taken for a known one
 BLOCK_TOKENS = 1 << 20
-PAIR_WEIGHT = 0.2
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +157,21 @@ def _times_counts(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
     return pairs.where(F.col(column).isNull()).unionByName(found.withColumn("r", F.col("r") * F.col("times")).drop("times"))
 
 
+def pair_weight(pairs: DataFrame, n: int) -> float:
+    """The weight of pairs that makes the ``n`` training tokens likeliest, each without its own occurrence.
+
+    The likelihood has one peak, so its slope at a few weights tells between which two it lies.
+    """
+    odds = (F.col("c") - 1) * F.lit(n + 1.0) / F.col("r")
+    low, high = 1e-4, 0.95
+    for _ in range(5):
+        tried = np.linspace(low, high, 9).tolist()
+        slopes = pairs.agg(*[F.sum(F.col("c") * (odds - 1) / (odds * w + (1 - w))) for w in tried[1:-1]]).first()
+        above = sum(slope is not None and slope > 0 for slope in slopes)
+        low, high = tried[above], tried[above + 1]
+    return (low + high) / 2
+
+
 _SUMS = pa.struct([("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
 
@@ -228,7 +242,7 @@ def score_documents(docs: DataFrame, learn_from) -> DataFrame:
     partial = F.col("before").isNotNull() | F.col("word").isNotNull()
     completed = work.save(_times_counts(_times_counts(counted.where(partial), "before", rare), "word", rare).select("h", "c", "r"), "rare-pairs")
     pairs = counted.where(~partial).select("h", "c", "r").union(completed)
-    weight = PAIR_WEIGHT
+    weight = pair_weight(pairs, n)
     stored = build_filter(counted.where(F.col("c") >= least).select("h", "c"), least)
     scored = docs.select("doc_id", "text", "held_out").mapInArrow(
         _score(known, spark.sparkContext.broadcast(stored), n, texts, n + 0.1 * (v + 1), weight),
