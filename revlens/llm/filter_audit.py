@@ -48,7 +48,7 @@ def copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     ``hashes`` is a written table of the hashes that several ids share; it decides which texts
     are compared at all.
     """
-    candidates = texts.join(hashes, "hash")
+    candidates = texts.join(hashes, "hash", "left_semi")
     first = candidates.groupBy(F.col("hash").alias("same_hash"), F.col("text").alias("same_text")).agg(F.min("doc_id").alias("first"))
     return candidates.join(first, (F.col("hash") == F.col("same_hash")) & (F.col("text") == F.col("same_text"))
                            & (F.col("first") < F.col("doc_id")), "left_semi")
