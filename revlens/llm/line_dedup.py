@@ -1,15 +1,20 @@
 """Removal of passages that an earlier document already has, by pairwise line alignment.
 
-Documents that share lines are found through line hashes: each shared line pairs every
-document that has it with the first document that has it, so a line in n documents gives
-n - 1 pairs, however common it is. Each pair is aligned with patience diff over line
-hashes, and aligned common blocks are deleted from the later document (the one with the
-larger id). The first document to have a line always keeps it.
+A passage is found through runs of lines: from every line, the shortest run onwards and the
+shortest run back that hold enough words. A single long line is a run by itself; short lines
+count together with their neighbours. Each run that several documents have pairs every later one
+with the first, so a run in n documents gives n - 1 rows, however common it is.
+
+The shared runs of a pair anchor its alignment. As in patience diff, anchors are dealt in the order
+of the later document onto piles that rise in the earlier one; neighbours on a pile form a
+common block, and common blocks are deleted from the later document (the one with the larger
+id). Passages that changed their order end up on piles of their own. The first document to have
+a passage always keeps it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,95 +22,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import line_hashes
-from revlens.llm.workspace import Workspace
+from revlens.llm.words import line_hashes, run_hashes
+from revlens.llm.workspace import Workspace, join_bounded
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes, words, first, number = line_hashes(batch.column(1))
-        offsets = pa.array(first.astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in
-                                (hashes.view(np.int64), words.astype(np.int32), number.astype(np.int32)))],
-            ["doc_id", "lines", "words", "numbers"])
+def line_runs(hashes: np.ndarray, words: np.ndarray, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(run, begin, end): the shortest runs from and to every line with ``min_words`` words or more.
+
+    Lines are numbered over all texts; those of text i are ``first[i]`` to ``first[i + 1]``.
+    """
+    total = np.concatenate([[0], np.cumsum(words)])
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    line = np.arange(len(hashes))
+    ends = np.searchsorted(total, total[line] + min_words)
+    starts = np.searchsorted(total, total[line + 1] - min_words, "right") - 1
+    onwards, back = ends <= first[text + 1], starts >= first[text]
+    spans = np.unique(np.stack([np.concatenate([line[onwards], starts[back]]), np.concatenate([ends[onwards], line[back] + 1])]), axis=1)
+    return run_hashes(hashes, *spans), *spans
+
+
+def _runs(min_words: int):
+    """mapInArrow over (doc_id, text) to one row per run: its hash, first line among the non-empty ones, and line numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, words, first, number = line_hashes(batch.column(1))
+            runs, begin, end = line_runs(hashes, words, first, min_words)
+            text = np.searchsorted(first, begin, "right") - 1
+            offsets = np.concatenate([[0], np.cumsum(end - begin)])
+            lines = np.arange(offsets[-1]) - np.repeat(offsets[:-1] - begin, end - begin)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(text)), pa.array(runs.view(np.int64)), pa.array((begin - first[text]).astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(number[lines].astype(np.int32)))],
+                ["doc_id", "run", "line", "numbers"])
+    return run
 
 
-def patience_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Aligned common blocks as (start, end) ranges of ``later``, in order.
+def common_blocks(anchors: list[tuple[int, int]]) -> list[list[int]]:
+    """The anchors (later line, earlier line), given by later line, as blocks of their indexes.
 
-    Anchors are lines that occur in both texts, where the k-th occurrence in one meets the
-    k-th in the other; the longest run of anchors that rises in both texts is kept, and
-    neighbouring anchors form a block.
+    An anchor goes onto the pile whose top is the nearest one before it in the earlier text,
+    so anchors that follow each other in both texts stay together.
     """
-    where: dict[tuple[int, int], int] = {}
-    seen: dict[int, int] = {}
-    for i, line in enumerate(earlier):
-        seen[line] = k = seen.get(line, -1) + 1
-        where[line, k] = i
-    seen, anchors = {}, []
-    for j, line in enumerate(later):
-        seen[line] = k = seen.get(line, -1) + 1
-        if (i := where.get((line, k))) is not None:
-            anchors.append((i, j))
-    piles: list[int] = []  # the smallest end of a rising run of each length
-    top: list[int] = []
-    back: list[int] = []
-    for n, (i, _) in enumerate(anchors):
-        at = bisect_left(piles, i)
-        back.append(top[at - 1] if at else -1)
-        if at == len(piles):
-            piles.append(i)
-            top.append(n)
-        else:
-            piles[at], top[at] = i, n
-    chain, n = [], top[-1] if top else -1
-    while n >= 0:
-        chain.append(anchors[n])
-        n = back[n]
+    tops: list[tuple[int, int]] = []  # (earlier line, index of the anchor), rising
     blocks: list[list[int]] = []
-    before = (-2, -2)
-    for i, j in reversed(chain):
-        if (i - 1, j - 1) == before:
-            blocks[-1][1] = j + 1
+    block_of: list[int] = []
+    for n, (later, earlier) in enumerate(anchors):
+        at = bisect_left(tops, (earlier, -1))
+        joined = False
+        if at:
+            top, m = tops.pop(at - 1)
+            joined = earlier - top == later - anchors[m][0]
+        insort(tops, (earlier, n))
+        if joined:
+            block_of.append(block_of[m])
+            blocks[block_of[n]].append(n)
         else:
-            blocks.append([j, j + 1])
-        before = (i, j)
-    return [tuple(b) for b in blocks]
+            block_of.append(len(blocks))
+            blocks.append([n])
+    return blocks
 
 
-def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions in ``later`` of common blocks with at least ``min_words`` words.
-
-    What is left is aligned again until no common line remains, so passages that changed
-    their order or occur more often in the later text are found as well.
-    """
-    gone: list[int] = []
-    left = list(range(len(later)))
-    while blocks := patience_blocks(earlier, [later[i] for i in left]):
-        aligned = set()
-        for a, b in blocks:
-            block = left[a:b]
-            aligned.update(block)
-            if sum(words[i] for i in block) >= min_words:
-                gone += block
-        left = [i for i in left if i not in aligned]
-    return gone
-
-
-def _align(min_words: int):
-    """mapInArrow over (doc_id, lines, words, numbers, earlier lines) to deleted line numbers."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, gone = [], []
-            columns = [batch.column(i) for i in range(5)]
-            for k in range(batch.num_rows):
-                doc, lines, words, numbers, earlier = (c[k].as_py() for c in columns)
-                found = repeated_lines(earlier, lines, words, min_words)
-                ids += [doc] * len(found)
-                gone += [numbers[i] for i in found]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(gone, pa.int32())], ["doc_id", "line"])
-    return run
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, anchors) to the line numbers of each common block."""
+    for batch in batches:
+        ids, gone = [], []
+        for doc, anchors in zip(batch.column(0).to_pylist(), batch.column(1)):
+            anchors = sorted((a["line"], a["earlier"], a["numbers"]) for a in anchors.as_py())
+            for block in common_blocks([a[:2] for a in anchors]):
+                ids.append(doc)
+                gone.append(sorted({number for n in block for number in anchors[n][2]}))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(gone, pa.list_(pa.int32()))], ["doc_id", "lines"])
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
@@ -119,19 +105,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "line-dedup")
     named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = work.save(named.mapInArrow(_lines, "doc_id long, lines array<long>, words array<int>, numbers array<int>"), "lines")
-    held = lines.select("doc_id", F.explode("lines").alias("line"))
-    shared = work.save(held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                       .where("first < last").select("line", "first"), "shared")
-    pairs = work.save(held.join(shared, "line").where("first < doc_id").select("doc_id", "first").distinct(), "pairs")
-    earlier = lines.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier")).dropDuplicates(["first"])
-    earlier = work.save(earlier.join(pairs.select("first").distinct(), "first", "left_semi"), "earlier")
-    deleted = work.save(
-        pairs.join(lines.dropDuplicates(["doc_id"]), "doc_id").join(earlier, "first")
-        .select("doc_id", "lines", "words", "numbers", "earlier").mapInArrow(_align(min_words), "doc_id long, line int")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")), "deleted")
+    runs = work.save(named.mapInArrow(_runs(min_words), "doc_id long, run long, line int, numbers array<int>"), "runs")
+    shared = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("last"))
+              .where("first.doc_id < last").select("run", F.col("first.doc_id").alias("first"), F.col("first.line").alias("earlier")))
+    pairs = (runs.join(work.save(shared, "shared"), "run").where("first < doc_id").groupBy("doc_id", "first")
+             .agg(F.collect_set(F.struct("line", "earlier", "numbers")).alias("anchors")))
+    deleted = work.save(pairs.select("doc_id", "anchors").mapInArrow(_align, "doc_id long, lines array<int>").groupBy("doc_id")
+                        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("removed_lines")), "deleted")
+    work.drop("runs", "shared")
     cut = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
-    return (docs.drop("removed_lines").join(deleted, "doc_id", "left")
+    return (join_bounded(docs.drop("removed_lines"), deleted, "doc_id", "left", F.size("removed_lines"))
             .withColumn("text", F.when(F.col("removed_lines").isNotNull(), cut).otherwise(F.col("text")))
             .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
             .select(*[F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"], "removed_lines"))

@@ -158,6 +158,6 @@ def personal_data(docs: DataFrame, min_seeds: int = 5, min_score: float = 0.6) -
 
     base = F.concat(*[ranked(F.col(kind), kind, i) for i, kind in enumerate(KINDS)])
     more = F.coalesce("revealed", F.array().cast("array<struct<start:int,end:int,value:string>>"))
-    return join_bounded(spans, revealed, "row", "left").select(
+    return join_bounded(spans, revealed, "row", "left", F.size("revealed")).select(
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS], _listed(base).alias("base_spans"),
         _listed(F.concat(base, ranked(more, "id", len(KINDS)))).alias("spans"), more["value"].alias("found"))

@@ -130,6 +130,12 @@ def line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return np.concatenate([p[2] for p in parts]), words, first, last
 
 
+def run_hashes(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each sequence ``hashes[begins[i]:ends[i]]``, alike wherever it stands."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _power_rows(len(hashes), _BASE))])
+    return mix((sums[ends] - sums[begins]) * _power_rows(len(hashes), _INVERSE)[begins] + (ends - begins).astype(np.uint64))
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(shingles, first): hashes of every ``size`` consecutive words of each text.
 

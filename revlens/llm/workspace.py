@@ -9,6 +9,7 @@ step reads can be dropped at once to keep the disk small.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.session import fresh_folder
 
@@ -37,12 +38,14 @@ class Workspace:
                 path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def join_bounded(left: DataFrame, lookup: DataFrame, on, how: str, max_rows: int = 100_000) -> DataFrame:
+def join_bounded(left: DataFrame, lookup: DataFrame, on, how: str, entries=None, most: int = 1 << 20) -> DataFrame:
     """Join with a lookup table that was already written, broadcasting it only when small.
 
-    ``lookup`` must be cheap to count (a written table). Up to ``max_rows`` narrow rows
-    are broadcast; a larger lookup is joined through a shuffle, which gives the same rows.
+    ``lookup`` has narrow rows and is cheap to read (a written table). It is broadcast if its
+    rows, plus the ``entries`` of their arrays (a Column), are ``most`` together at most;
+    a larger lookup is joined through a shuffle, which gives the same rows.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    size = F.lit(1) if entries is None else entries + 1
+    if (lookup.agg(F.sum(size)).first()[0] or 0) <= most:
         lookup = lookup.hint("broadcast")
     return left.join(lookup, on, how)
