@@ -10,7 +10,7 @@ only receives one number per round (a change count or a largest change).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.parsing import friend_links
@@ -34,6 +34,25 @@ def friend_graph(reviewers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
+def business_affinity(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(user_id, business_id, friend_count, rank): what a member's friends reviewed and the member did not.
+
+    ``friend_count`` is the number of such friends; ``rank`` is 1 plus the number of the member's
+    businesses with more of them. It comes from a table of how many businesses have each count,
+    so the many businesses of a member with thousands of friends need not meet in one task.
+    """
+    _, friends = friend_graph(reviewers)
+    reviewed = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+                .select("user_id", "business_id").distinct())
+    counts = (friends.join(reviewed.withColumnRenamed("user_id", "dst"), "dst").groupBy(F.col("src").alias("user_id"), "business_id")
+              .agg(F.count("*").alias("friend_count")).join(reviewed, ["user_id", "business_id"], "left_anti"))
+    counts = materialize(counts)
+    more = Window.partitionBy("user_id").orderBy(F.desc("friend_count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counts.groupBy("user_id", "friend_count").agg(F.count("*").alias("n"))
+             .select("user_id", "friend_count", (F.coalesce(F.sum("n").over(more), F.lit(0)) + 1).cast("int").alias("rank")))
+    return counts.join(ranks, ["user_id", "friend_count"]).select("user_id", "business_id", "friend_count", "rank")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, component): the smallest id reachable from each node, itself included.
 

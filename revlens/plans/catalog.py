@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import (activity, approx, classify, enrich, graph, integrity, parsing,
-                               quality, running, similarity, summaries)
+from revlens.operators import (activity, approx, classify, enrich, graph, integrity, keywords, parsing,
+                               places, quality, ratings, running, similarity, summaries)
 from revlens.operators.quality import drop_exact_duplicates
-from revlens.plans import reports
+from revlens.plans import reports, stores
 from revlens.streaming import compaction
 from revlens.session import fresh_folder
 from revlens.sources import json_lines, schemas, sinks, tables
@@ -463,3 +463,43 @@ def streaming_upsert_compaction(spark: SparkSession, data_dir: str) -> DataFrame
 def business_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest seven days of each business, and its ratings then and otherwise."""
     return activity.business_review_bursts(_clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS))
+
+
+# ---------------------------------------------------------------- recommendations and competition
+
+def review_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected rating of every reviewed pair, from a stored model that four fifths of them taught."""
+    pairs = ratings.rated_pairs(_clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS))
+    model = fresh_folder(spark, "rating-model")
+    ratings.train_rating_model(pairs, model)
+    return ratings.predict_ratings(spark, model, pairs)
+
+
+def nearest_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest businesses that share a category with each business."""
+    return places.nearest_similar(_loaded(spark, data_dir, "businesses"))
+
+
+def reviewer_business_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that friends of a member reviewed and the member did not."""
+    return graph.business_affinity(_loaded(spark, data_dir, "reviewers"), _loaded(spark, data_dir, "reviews"))
+
+
+def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set the reviews of each business apart."""
+    return keywords.business_keywords(_clean(spark, data_dir, "reviews", ["business_id", "text"]))
+
+
+# ---------------------------------------------------------------- stored tables
+
+def business_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored business directory after a raw delivery was merged into it."""
+    return stores.apply_delivery(spark, tables.read_table(spark, data_dir, "business_feed"),
+                                 fresh_folder(spark, "business-directory"), _loaded(spark, data_dir, "businesses"))
+
+
+def review_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table and year of a typed store built from the raw tables."""
+    folder = fresh_folder(spark, "review-store")
+    stores.build_review_store(spark, data_dir, folder)
+    return stores.stored_counts(spark, folder)
