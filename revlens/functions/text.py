@@ -61,7 +61,7 @@ def is_json_object(text: Column | str) -> Column:
 
     The lenient parsers stop reading after the first complete value. As the only element of
     an array, and as the first of two, the text shows anything that follows the object;
-    the strict parser then rules out single quotes and other loose forms.
+    a stricter parse then rules out single quotes and other loose forms. An object may repeat a key.
     """
     text = _col(text)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
@@ -69,5 +69,6 @@ def is_json_object(text: Column | str) -> Column:
     # With exactly one element, the element is an object when the text opens with a brace
     # after JSON white space; no second parse is needed.
     opens_object = text.rlike(r"^[ \t\r\n]*\{")
-    strict = F.try_parse_json(text).isNotNull()
+    strict = F.from_json(text, "_corrupt_record string", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    strict = strict["_corrupt_record"].isNull()
     return F.coalesce(opens_object & alone & followed & strict, F.lit(False))

@@ -154,7 +154,7 @@ def business_review_bursts(reviews: DataFrame, days: int = 7) -> DataFrame:
     A span starts on a day with a review; of equally busy spans the earliest counts. Reviews
     are summed per day first, so the windows run over days, not over reviews.
     """
-    rated = F.when(~F.isnan("stars"), F.col("stars").cast("double"))
+    rated = F.col("stars").cast("double")
     daily = (reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
              .groupBy("business_id", "date")
              .agg(F.count(F.lit(1)).alias("n"), F.count(rated).alias("rated"), F.coalesce(F.sum(rated), F.lit(0.0)).alias("stars")))

@@ -20,6 +20,8 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import materialize
+
 HOLDOUT_BUCKETS = 5
 NUM_FEATURES = 1 << 18
 
@@ -43,6 +45,14 @@ def holdout_flag(id_col: str = "review_id", buckets: int = HOLDOUT_BUCKETS) -> F
     return F.coalesce(F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)) == 0, F.lit(False))
 
 
+def label_quality(predictions: DataFrame) -> DataFrame:
+    """(held_out_rows, accuracy, bad_recall) of the rows held out from training."""
+    bad, found = F.col("label") == "bad", F.col("label") == F.col("predicted")
+    return predictions.where("held_out").agg(
+        F.count(F.lit(1)).alias("held_out_rows"), F.avg(found.cast("double")).alias("accuracy"),
+        F.avg(F.when(bad, found.cast("double"))).alias("bad_recall"))
+
+
 def _pipeline(smoothing: float) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{Nd}']+",
                             gaps=False, toLowercase=True)
@@ -54,9 +64,10 @@ def _pipeline(smoothing: float) -> Pipeline:
 
 def train_label_model(reviews: DataFrame, threshold: float = 3.0, smoothing: float = 1.0) -> LabelModelResult:
     """Train on four fifths of review ids and predict a label for every labelled row."""
-    data = (rating_labels(reviews, threshold)
-            .withColumn("held_out", holdout_flag())
-            .withColumn("y", (F.col("label") == "bad").cast("double")))
+    # Written once: counting, learning and scoring each read the texts.
+    data = materialize(rating_labels(reviews, threshold)
+                       .withColumn("held_out", holdout_flag())
+                       .withColumn("y", (F.col("label") == "bad").cast("double")))
     train = data.where(~F.col("held_out"))
     counts = train.groupBy("y").count().collect()
     by_class = {row["y"]: row["count"] for row in counts}
@@ -70,11 +81,12 @@ def train_label_model(reviews: DataFrame, threshold: float = 3.0, smoothing: flo
     predictions = scored.select(
         "review_id", "label",
         F.when(F.col("prediction") == 1.0, "bad").otherwise("good").alias("predicted"), "held_out")
-    held = predictions.where("held_out")
-    metrics = held.agg(
-        F.count(F.lit(1)).alias("held_out_rows"),
-        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
-        (F.count_if((F.col("label") == "bad") & (F.col("predicted") == "bad"))
-         ).alias("_found"), F.count_if(F.col("label") == "bad").alias("_bad")).select(
-        "held_out_rows", "accuracy", F.try_divide("_found", "_bad").alias("bad_recall"))
-    return LabelModelResult(predictions, metrics)
+    return LabelModelResult(predictions, label_quality(predictions))
+
+
+def store_label_predictions(reviews: DataFrame, folder: str) -> None:
+    """Train the label model and write its ``predictions`` and held-out ``quality`` as tables under ``folder``."""
+    result = train_label_model(reviews)
+    result.predictions.write.parquet(f"{folder}/predictions")
+    written = reviews.sparkSession.read.parquet(f"{folder}/predictions")
+    label_quality(written).write.parquet(f"{folder}/quality")

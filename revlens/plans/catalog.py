@@ -191,7 +191,8 @@ def daily_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched review with its reviewer-business running mean rating and count."""
-    return running.running_review_stats(reviews_with_business_user(spark, data_dir))
+    return running.running_review_report(_clean(spark, data_dir, "reviews", reports.REVIEW_COLUMNS),
+                                         _directory_businesses(spark, data_dir), _directory_reviewers(spark, data_dir))
 
 
 def rating_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,8 @@ def rating_label_counts_by_state(spark: SparkSession, data_dir: str) -> DataFram
 
 def running_tip_compliments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched tip with its author-business running sum of compliments."""
-    return running.running_tip_compliments(tips_with_user_business(spark, data_dir))
+    return running.running_tip_report(_clean(spark, data_dir, "tips", reports.TIP_COLUMNS),
+                                      _directory_businesses(spark, data_dir), _directory_reviewers(spark, data_dir))
 
 
 def report_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,15 +442,21 @@ def reviewer_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.reviewer_influence_rank(_loaded(spark, data_dir, "reviewers"))
 
 
+def _label_model(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables that a run of the review label model stores."""
+    folder = fresh_folder(spark, "review-labels")
+    classify.store_label_predictions(_clean(spark, data_dir, "reviews"), folder)
+    return spark.read.parquet(f"{folder}/{table}")
+
+
 def review_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good or bad label per review predicted from its text: (review_id, label, predicted)."""
-    result = classify.train_label_model(_clean(spark, data_dir, "reviews"))
-    return result.predictions.select("review_id", "label", "predicted")
+    """Good or bad label per review predicted from its text; held-out accuracy and recall are stored beside it."""
+    return _label_model(spark, data_dir, "predictions").select("review_id", "label", "predicted")
 
 
 def review_label_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows, accuracy and bad-label recall of the review label model."""
-    return classify.train_label_model(_clean(spark, data_dir, "reviews")).metrics
+    return _label_model(spark, data_dir, "quality")
 
 
 # ---------------------------------------------------------------- change logs, bursts

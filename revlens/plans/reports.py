@@ -17,7 +17,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,23 +61,18 @@ def clean_tables(spark: SparkSession, data_dir: str, checkpoint: bool = False) -
     return t
 
 
-def build_reports(t: CleanTables, state: str = "CA", city: str = "Santa Barbara",
-                  reviews_business: DataFrame | None = None) -> dict[str, DataFrame]:
+def build_reports(t: CleanTables, state: str = "CA", city: str = "Santa Barbara") -> dict[str, DataFrame]:
     """The eight reports as lazy DataFrames, keyed by report name."""
-    rb = reviews_business if reviews_business is not None else enrich.reviews_with_business(
-        t.reviews, t.businesses)
     labelled = summaries.rating_label(t.businesses)
-    tips_ub = enrich.tips_with_user_business(enrich.tips_with_user(t.tips, t.reviewers), t.businesses)
     return {
         "business_review_counts": summaries.state_review_counts(t.businesses, state),
         "city_avg_stars": summaries.city_avg_stars(t.businesses, state),
         "city_top_rated": summaries.city_top_rated(t.businesses, state, city),
-        "daily_review_stats": daily_review_stats(rb),
-        "running_review_stats": running.running_review_stats(
-            enrich.reviews_with_business_user(rb, t.reviewers)),
+        "daily_review_stats": daily_review_stats(enrich.reviews_with_business(t.reviews, t.businesses)),
+        "running_review_stats": running.running_review_report(t.reviews, t.businesses, t.reviewers),
         "rating_label_counts": summaries.rating_label_counts(labelled),
         "rating_label_counts_by_state": summaries.rating_label_counts_by_state(labelled),
-        "running_tip_compliments": running.running_tip_compliments(tips_ub),
+        "running_tip_compliments": running.running_tip_report(t.tips, t.businesses, t.reviewers),
     }
 
 
@@ -90,18 +84,14 @@ def run_review_reports(spark: SparkSession, data_dir: str, output_dir: str,
     ``parallel`` reports are written at a time.
     """
     t = clean_tables(spark, data_dir, checkpoint=True)
-    rb = enrich.reviews_with_business(t.reviews, t.businesses).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = build_reports(t, state, city, reviews_business=rb)
-
-        def write(name: str) -> tuple[str, int]:
-            path = f"{output_dir.rstrip('/')}/{name}"
-            sinks.write_csv(reports[name], path)
-            return name, sinks.read_csv(spark, path, reports[name].schema).count()
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            counts = list(pool.map(write, REPORTS))
-    finally:
-        rb.unpersist()
+    reports = build_reports(t, state, city)
+
+    def write(name: str) -> tuple[str, int]:
+        path = f"{output_dir.rstrip('/')}/{name}"
+        sinks.write_csv(reports[name], path)
+        return name, sinks.read_csv(spark, path, reports[name].schema).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, REPORTS))
     return spark.createDataFrame(counts, "report string, row_count bigint").select(
         "report", F.col("row_count").cast("bigint"))

@@ -1,9 +1,8 @@
 """Snapshots of upsert tables, folded from their change logs.
 
-A snapshot is one set of files with the latest change of every key. Each run writes the
-next numbered folder from the last complete one and the new changes. Readers use the
-highest folder that Spark has marked as complete, so a run that stops part-way changes
-nothing for them, and the next run starts again from the same snapshot.
+A snapshot is one set of files with the latest change of every key. Each run publishes the next
+version (``revlens.sources.versions``) from the last one and the new changes. A run that
+stops part-way changes nothing for readers, and the next run starts again from the same snapshot.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.sources.versions import current_version, publish
+
 KEYS = ("table_name", "user_id", "business_id", "date")
 
 
@@ -21,23 +22,17 @@ def latest_changes(changes: DataFrame, keys=KEYS, order: str = "change_no") -> D
     return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in changes.columns])
 
 
-def _complete(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the complete snapshots under ``folder``."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshot-*/_SUCCESS")
-    marks = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
-    return sorted(int(m.getPath().getParent().getName().removeprefix("snapshot-")) for m in marks or [])
-
-
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The latest complete snapshot."""
-    return spark.read.parquet(f"{folder}/snapshot-{_complete(spark, folder)[-1]}")
+    _, path = current_version(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"{folder} has no complete snapshot")
+    return spark.read.parquet(path)
 
 
 def fold_changes(spark: SparkSession, changes: DataFrame, folder: str) -> None:
     """Write the next snapshot: the last complete one, if any, with ``changes`` applied."""
-    done = _complete(spark, folder)
-    if done:
+    if current_version(spark, folder)[1]:
         changes = read_snapshot(spark, folder).unionByName(changes)
-    number = done[-1] + 1 if done else 0
     columns = [*KEYS, *[c for c in changes.columns if c not in KEYS]]
-    latest_changes(changes).select(*columns).write.mode("overwrite").parquet(f"{folder}/snapshot-{number}")
+    publish(spark, folder, latest_changes(changes).select(*columns).write.parquet)

@@ -12,12 +12,36 @@ from pyspark.sql import functions as F
 from revlens.functions.text import is_json_object, word_set
 from revlens.operators.activity import business_review_bursts
 from revlens.operators.integrity import orphan_reviews
+from revlens.operators.running import enriched_running_reviews
 from revlens.sources import sinks
 from revlens.streaming import catalog as streams
 from revlens.streaming import compaction
 from tests.compare import assert_same_rows
 
 
+def test_a_hot_reviewer_is_split_over_tasks(spark, scratch):
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+                                           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")}
+    try:
+        for key, value in zip(keep, ("-1", "16k", "16k")):
+            spark.conf.set(key, value)
+        reviews = spark.range(200_000, numPartitions=8).select(
+            F.concat(F.lit("r"), "id").alias("review_id"), F.concat(F.lit("b"), F.col("id") % 50).alias("business_id"), F.lit(4.0).alias("stars"),
+            F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") % 97).cast("int")).alias("date"),
+            F.when(F.col("id") % 10 < 6, F.lit("hot")).otherwise(F.concat(F.lit("u"), F.col("id") % 5000)).alias("user_id"))
+        businesses = spark.range(50).select(F.concat(F.lit("b"), "id").alias("business_id"), *[F.lit("x").alias(c) for c in ("city", "state", "name")], F.lit(3.0).alias("stars"))
+        members = spark.range(5000).select(F.concat(F.lit("u"), "id").alias("user_id")).union(spark.createDataFrame([("hot",), ("hot",)], "user_id string"))
+        members = members.select("user_id", *[F.lit(1).alias(c) for c in ("name", "review_count", "member_since", "average_stars")])
+        enriched_running_reviews(reviews, businesses, members).write.parquet(f"{scratch}/running")
+        written = spark.read.parquet(f"{scratch}/running")
+        sizes = [r["count"] for r in written.where("user_id = 'hot'").groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 240_000 and max(sizes) < 120_000
+        assert written.where("user_id = 'hot'").agg(F.max("num_user_business_reviews")).first()[0] == 2 * 200_000 * 6 // 10 // 30
+    finally:
+        for key, value in keep.items():
+            spark.conf.set(key, value)
+
+
 @pytest.mark.parametrize("name, table", [("review_dedup_stream", "reviews"), ("checkin_daily_counts_stream", "checkins"),
                                          ("business_feed_stream", "business_feed")])
 def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch, name, table):
@@ -39,8 +63,8 @@ def test_missing_stream_table_is_an_error(spark, scratch):
 
 
 def test_only_single_complete_objects_are_json_objects(spark):
-    good = ['{"a":1}', ' {"a":{"b":[1,"]"]}} ', "{}"]
-    bad = ['{"a":1}]', '{"a":1}] x', '{"a":1},5] x', "{'a':1}", '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":', "[1]", "1", "", None]
+    good = ['{"a":1,"a":2}', '{"a":1}', ' {"a":{"b":[1,"]"]}} ', "{}"]
+    bad = ['{"a":1}]', '{"a":1}] x', '{"a":1},5] x', "{'a':1}", '{"a":NaN}', '{a:1}', '{"a":01}', '{"a":1,}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":', "[1]", "1", "", None]
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     assert [r.ok for r in df.select(is_json_object("t").alias("ok")).collect()] == [True] * len(good) + [False] * len(bad)
 
@@ -51,9 +75,9 @@ def test_words_are_cut_before_they_are_lower_cased(spark):
 
 
 def test_csv_keeps_line_breaks_at_the_ends(spark, scratch):
-    df = spark.createDataFrame([("x\n", 1), (" \ty \t", 2), ("", 3), (None, 4)], "t string, n int")
+    df = spark.createDataFrame([("x\n", 1), (" \ty \t", 2), ("", 3), (None, 4), ("x \n", 5)], "t string, n int")
     sinks.write_csv(df, f"{scratch}/csv")
-    assert {r.n: r.t for r in sinks.read_csv(spark, f"{scratch}/csv", df.schema).collect()} == {1: "x\n", 2: "y", 3: "", 4: None}
+    assert {r.n: r.t for r in sinks.read_csv(spark, f"{scratch}/csv", df.schema).collect()} == {1: "x\n", 2: "y", 3: "", 4: None, 5: "x \n"}
 
 
 def test_folding_in_steps_equals_folding_the_whole_log(spark, data_root, scratch):
