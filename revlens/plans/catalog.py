@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import (activity, approx, classify, enrich, graph, integrity, keywords, parsing,
+from revlens.operators import (activity, approx, classify, collusion, enrich, graph, integrity, keywords, parsing,
                                places, quality, ratings, running, similarity, summaries)
 from revlens.operators.quality import drop_exact_duplicates
 from revlens.plans import reports, stores
@@ -493,6 +493,11 @@ def reviewer_business_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.business_affinity(_loaded(spark, data_dir, "reviewers"), _loaded(spark, data_dir, "reviews"))
 
 
+def colluding_reviewer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of reviewers who keep giving the same ratings to the same businesses."""
+    return collusion.colluding_reviewer_groups(_loaded(spark, data_dir, "reviews"))
+
+
 def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set the reviews of each business apart."""
     return keywords.business_keywords(_clean(spark, data_dir, "reviews", ["business_id", "text"]))
