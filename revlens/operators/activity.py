@@ -105,6 +105,31 @@ def checkin_daily_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("checkins")))
 
 
+def checkin_pieces(events: DataFrame, pause_seconds: int) -> DataFrame:
+    """(business_id, session_start, session_end, checkins): check-ins that surely belong to one session.
+
+    Check-ins within one window as long as the pause are never further apart than it, so a
+    busy business comes down to a few rows a day before anything is sorted.
+    """
+    return (events.groupBy("business_id", F.window("checkin_time", f"{pause_seconds} seconds").alias("_w"))
+            .agg(F.min("checkin_time").alias("session_start"), F.max("checkin_time").alias("session_end"),
+                 F.count(F.lit(1)).alias("checkins")).drop("_w"))
+
+
+def numbered_sessions(pieces: DataFrame, pause_seconds: int) -> DataFrame:
+    """``pieces`` with the number of their session within the business, as ``session_no``.
+
+    A piece begins a new session if it starts more than ``pause_seconds`` after the end of
+    all earlier ones.
+    """
+    earlier = Window.partitionBy("business_id").orderBy("session_start", "session_end")
+    until = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("session_start") > F.col("_until") + F.make_dt_interval(secs=F.lit(pause_seconds)), F.lit(True))
+    return (pieces.withColumn("_until", until).withColumn("_begins", begins.cast("long"))
+            .withColumn("session_no", F.sum("_begins").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+            .drop("_until", "_begins"))
+
+
 def business_activity_summary(businesses: DataFrame, reviews: DataFrame, tips: DataFrame,
                               events: DataFrame) -> DataFrame:
     """Per distinct business_id of the directory: distinct reviews, tips and check-ins.

@@ -66,6 +66,12 @@ def checkin_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
                 jobs.read_checkin_daily_counts, "checkin-daily")
 
 
+def checkin_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming check-in sessions of each business, not cut at midnight."""
+    return _run(spark, data_dir, "checkins", jobs.start_checkin_sessions,
+                jobs.read_checkin_sessions, "checkin-sessions")
+
+
 def business_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming parse of raw business lines; returns the parsed rows."""
     return _run(spark, data_dir, "business_feed", jobs.start_business_feed,

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.functions.rows import fingerprint_parts
-from revlens.operators.activity import checkin_events
+from revlens.operators.activity import checkin_events, checkin_pieces, numbered_sessions
 from revlens.sources import json_lines, schemas, tables
 from revlens.streaming import upsert
 
@@ -166,6 +166,50 @@ def read_checkin_daily_counts(spark: SparkSession, table: str) -> DataFrame:
     return upsert.read_current(spark, table, ["business_id", "date"], CHECKIN_DAILY_SCHEMA)
 
 
+CHECKIN_SESSION_SCHEMA = T.StructType([
+    T.StructField("business_id", T.StringType()), T.StructField("session_start", T.TimestampNTZType()),
+    T.StructField("session_end", T.TimestampNTZType()), T.StructField("checkins", T.LongType())])
+SESSION_PAUSE_SECONDS = 6 * 3600
+
+
+def start_checkin_sessions(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           glob: str | None = None, trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None,
+                           pause_seconds: int = SESSION_PAUSE_SECONDS) -> StreamingQuery:
+    """Keep one current row per check-in session: a business's run of check-ins without a longer pause.
+
+    No check-in is too late: each batch is merged with the sessions that its businesses had
+    before it, so a late one opens a session, lengthens one or joins two. The log of changes
+    then gets the changed sessions, and a row without check-ins for each start that no longer
+    begins one. A batch that is run again reads the table as it was before that batch. Every
+    batch reads the whole log, which has a few rows a day for each business, not one a check-in.
+    """
+    raw = file_stream(spark, source, schemas.RAW_CHECKIN_SCHEMA, glob, max_files_per_trigger)
+    write = upsert.batch_writer(table)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = checkin_pieces(batch, pause_seconds).withColumn("is_new", F.lit(True)).persist()
+        touched = new.select(F.col("business_id").alias("_touched")).distinct()
+        old = (read_checkin_sessions(batch.sparkSession, table, before=batch_id)
+               .join(touched, F.col("business_id").eqNullSafe(F.col("_touched")), "left_semi").withColumn("is_new", F.lit(False)))
+        sessions = (numbered_sessions(new.unionByName(old), pause_seconds).groupBy("business_id", "session_no")
+                    .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                         F.sum("checkins").alias("checkins"), F.bool_or("is_new").alias("changed"),
+                         F.collect_set(F.when(~F.col("is_new"), F.col("session_start"))).alias("starts"))
+                    .where("changed"))
+        gone = (sessions.select("business_id", F.explode(F.array_except("starts", F.array("session_start"))).alias("session_start"))
+                .select("*", F.lit(None).cast("timestamp_ntz").alias("session_end"), F.lit(0).cast("long").alias("checkins")))
+        write(sessions.select(*CHECKIN_SESSION_SCHEMA.names).unionByName(gone), batch_id)
+        new.unpersist()
+
+    return _start(checkin_events(drop_redeliveries(raw)).writeStream.foreachBatch(merge), checkpoint, trigger)
+
+
+def read_checkin_sessions(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Current (business_id, session_start, session_end, checkins) of all sessions."""
+    return upsert.read_current(spark, table, ["business_id", "session_start"], CHECKIN_SESSION_SCHEMA, before).where("checkins > 0")
+
+
 # ---------------------------------------------------------------- raw business feed
 
 FEED_PARSED_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()),

@@ -35,12 +35,17 @@ def batch_writer(table_path: str):
 
 
 def read_current(spark: SparkSession, table_path: str, keys: Sequence[str],
-                 schema: T.StructType) -> DataFrame:
-    """The current table: for each key (null is a value), the row of its latest batch."""
+                 schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The current table: for each key (null is a value), the row of its latest batch.
+
+    With ``before``, the table as it was when that batch began.
+    """
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])) \
         .parquet(table_path)
+    if before is not None:
+        log = log.where(F.col(BATCH_COL) < before)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.names)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans import catalog
+from revlens.streaming import catalog as streams
 from revlens.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -33,6 +35,7 @@ JOBS = [
     ("tips", jobs.start_user_business_tip_totals, jobs.read_user_business_tip_totals,
      catalog.user_business_tip_totals),
     ("checkins", jobs.start_checkin_daily_counts, jobs.read_checkin_daily_counts, catalog.checkin_daily_counts),
+    ("checkins", jobs.start_checkin_sessions, jobs.read_checkin_sessions, streams.checkin_sessions_stream),
     ("business_feed", jobs.start_business_feed, jobs.read_business_feed, catalog.json_scan_declared),
 ]
 
@@ -72,3 +75,23 @@ def test_feed_stream_quarantines_malformed_lines(spark, data_root, scratch):
     bad = jobs.read_business_feed(spark, out, "quarantine")
     want = catalog.feed_malformed_lines(spark, data_dir)
     assert_same_rows([tuple(r) for r in bad.collect()], [tuple(r) for r in want.collect()], "quarantine")
+
+
+def test_late_checkins_join_sessions(spark, scratch):
+    """Made-up check-ins out of order: one lengthens a session, one joins two, one opens another."""
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "ckpt"))
+    os.makedirs(source)
+
+    def deliver(name, *rows):
+        table = pa.table({"business_id": [r[0] for r in rows], "date": [r[1] for r in rows]})
+        pq.write_table(table, os.path.join(source, f"{name}.parquet"))
+        jobs.start_checkin_sessions(spark, source, out, ckpt).awaitTermination()
+        return {(r.business_id, str(r.session_start), str(r.session_end), r.checkins) for r in jobs.read_checkin_sessions(spark, out).collect()}
+
+    first = deliver("1", ("a", "2020-01-01 20:00:00, 2020-01-02 07:00:00"), ("b", "2020-01-01 08:00:00"))
+    b = ("b", "2020-01-01 08:00:00", "2020-01-01 08:00:00", 1)
+    assert first == {("a", "2020-01-01 20:00:00", "2020-01-01 20:00:00", 1), ("a", "2020-01-02 07:00:00", "2020-01-02 07:00:00", 1), b}
+    assert deliver("2", ("a", "2020-01-02 01:30:00")) == {("a", "2020-01-01 20:00:00", "2020-01-02 07:00:00", 3), b}
+    joined = {("a", "2020-01-01 14:00:00", "2020-01-02 07:00:00", 4), b}
+    assert deliver("3", ("a", "2020-01-01 14:00:00"), ("b", "2020-01-01 08:00:00")) == joined
+    assert deliver("4", ("a", "2020-01-01 07:59:59")) == joined | {("a", "2020-01-01 07:59:59", "2020-01-01 07:59:59", 1)}
