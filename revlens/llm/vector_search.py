@@ -42,20 +42,32 @@ class CoverNode:
 
 
 def dual_tree_search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray,
-                     k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(scores, ids), each (query, k): the best points of each query but itself, -inf where missing."""
+                     k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(scores, ids, products): the best ``k`` points of each query but itself, -inf where missing.
+
+    ``products`` counts the inner products taken in leaves, with centres as well as with points.
+    """
+    products = 0
+    lengths = np.sqrt((queries ** 2).sum(axis=1))
     scores = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def bound(q: CoverNode, c: CoverNode) -> float:
-        exact = float(q.centre @ c.centre) + q.radius * c.norm + c.radius * q.norm + q.radius * c.radius
+        return raised(float(q.centre @ c.centre) + q.radius * c.norm + c.radius * q.norm + q.radius * c.radius)
+
+    def raised(exact):
         return exact + 1e-9 * abs(exact) + 1e-6  # distances are rounded
 
     def compare(q: CoverNode, c: CoverNode) -> None:
-        new = queries[q.rows] @ points[c.rows].T
-        new[query_ids[q.rows][:, None] == ids[c.rows]] = -np.inf
-        useful = (new >= scores[q.rows, -1:]).any(axis=1)
-        rows = q.rows[useful]
+        nonlocal products
+        # The group may be wide, so each of its queries is first held against the ball alone.
+        near = raised(queries[q.rows] @ c.centre + lengths[q.rows] * c.radius) >= scores[q.rows, -1]
+        rows = q.rows[near]
+        products += len(q.rows) + len(rows) * len(c.rows)
+        new = queries[rows] @ points[c.rows].T
+        new[query_ids[rows][:, None] == ids[c.rows]] = -np.inf
+        useful = (new >= scores[rows, -1:]).any(axis=1)
+        rows = rows[useful]
         if not len(rows):
             return
         both = np.concatenate([scores[rows], new[useful]], axis=1)
@@ -74,7 +86,7 @@ def dual_tree_search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndar
         split_query = q.children and (not c.children or q.radius > c.radius)
         pairs = [(x, c) for x in q.children] if split_query else [(q, x) for x in c.children]
         open_pairs += sorted(pairs, key=lambda pair: bound(*pair))  # the most promising is next
-    return scores, found
+    return scores, found, products
 
 
 def _search(k: int):
@@ -84,7 +96,7 @@ def _search(k: int):
         width = max(queries["vector"].map(len).max(), points["vector"].map(len).max(), 1)
         x, y = (np.stack([np.pad(v, (0, width - len(v))) for v in side["vector"]]).astype(float) for side in (queries, points))
         ids = queries["vec_id"].to_numpy()
-        scores, found = dual_tree_search(x, ids, y, points["vec_id"].to_numpy(), k)
+        scores, found, _ = dual_tree_search(x, ids, y, points["vec_id"].to_numpy(), k)
         row, rank = np.nonzero(np.isfinite(scores))
         return pd.DataFrame({"query_id": ids[row], "vec_id": found[row, rank], "score": scores[row, rank].astype("int64")})
     return run

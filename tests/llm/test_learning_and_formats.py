@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.chat_windows import chat_windows, conversation_digests, read_turns
 from revlens.llm.language_id import ByteNetwork, identify_languages
-from revlens.llm.vector_search import scaled_vectors, top_matches
+from revlens.llm.vector_search import dual_tree_search, scaled_vectors, top_matches
 from revlens.llm.warc_archive import export_warc, read_archive, write_archive
 
 
@@ -100,3 +100,18 @@ def test_top_matches_equal_brute_force(spark):
     few = scaled_vectors(spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>"))
     assert top_matches(few, F.col("vec_id") == 0).count() == 2
     assert top_matches(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_cover_trees_skip_far_clusters():
+    """Made-up clusters of vectors: few products are taken, and the best rows are those of all pairs."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(100, 32)) * 100
+    points = np.round(np.repeat(centres, 40, axis=0) + rng.normal(size=(4000, 32)) * 4)
+    ids = rng.permutation(4000)
+    asked = ids % 20 == 0
+    scores, found, products = dual_tree_search(points[asked], ids[asked], points, ids, 5)
+    every = points[asked] @ points.T
+    every[ids[asked][:, None] == ids] = -np.inf
+    best = np.lexsort((np.broadcast_to(ids, every.shape), -every), axis=1)[:, :5]
+    assert (found == ids[best]).all() and (scores == np.take_along_axis(every, best, 1)).all()
+    assert products < every.size / 5, products / every.size
