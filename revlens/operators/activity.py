@@ -105,6 +105,31 @@ def checkin_daily_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("checkins")))
 
 
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+WEEK_MINUTES = 7 * 24 * 60
+
+
+def opening_hours_check(weekly_hours: DataFrame, events: DataFrame) -> DataFrame:
+    """Per business with opening hours: its check-ins, those outside the hours, and their share.
+
+    ``weekly_hours`` has (business_id, day, opens, open_minutes); hours may run into the next
+    day, from Sunday into Monday too, and days not in ``WEEKDAYS`` do not count. Check-ins are
+    first counted per minute of the week, so a busy business has at most ``WEEK_MINUTES`` rows.
+    The share is null without check-ins.
+    """
+    day_no = F.array_position(F.array(*map(F.lit, WEEKDAYS)), F.col("day")) - 1
+    hours = (weekly_hours.where(F.col("day").isin(*WEEKDAYS))
+             .groupBy("business_id").agg(F.collect_set(F.struct((day_no * 1440 + F.col("opens")).alias("start"), "open_minutes")).alias("spans")))
+    minute = F.weekday("checkin_time") * 1440 + F.hour("checkin_time") * 60 + F.minute("checkin_time")
+    visits = events.groupBy("business_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    is_open = F.exists("spans", lambda s: F.pmod(F.col("minute") - s.start, F.lit(WEEK_MINUTES)) < s.open_minutes)
+    counted = (hours.join(visits, "business_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+               .groupBy("business_id").agg(F.sum("n").alias("checkins"),
+                                           F.sum(F.when(is_open, 0).otherwise(F.col("n"))).alias("outside_checkins")))
+    share = F.when(F.col("checkins") > 0, F.col("outside_checkins") / F.col("checkins"))
+    return counted.withColumn("outside_share", share)
+
+
 def checkin_pieces(events: DataFrame, pause_seconds: int) -> DataFrame:
     """(business_id, session_start, session_end, checkins): check-ins that surely belong to one session.
 

@@ -399,6 +399,11 @@ def business_weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFram
     return parsing.business_weekly_open_minutes(business_weekly_hours(spark, data_dir))
 
 
+def opening_hours_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins of each business outside its stated opening hours."""
+    return activity.opening_hours_check(business_weekly_hours(spark, data_dir), _checkin_events(spark, data_dir))
+
+
 def business_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business attribute and value."""
     return parsing.business_attribute_values(

@@ -227,3 +227,14 @@ def test_running_stats_on_a_hot_pair_match_brute_force(spark):
     assert got.keys() == want.keys()
     for k, (n, mean) in want.items():
         assert got[k][0] == n and abs(got[k][1] - mean) < 1e-9
+
+
+def test_opening_hours_run_past_midnight(spark):
+    """Made-up check-ins around hours from Sunday 22:00 to Monday 02:00."""
+    hours = spark.createDataFrame([("a", "Sunday", 1320, 240), ("b", "Monday", 0, 1440), ("c", "Feiertag", 0, 1440)],
+                                  "business_id string, day string, opens int, open_minutes int")
+    times = ["2024-01-07 21:59:59", "2024-01-07 22:00:00", "2024-01-08 01:59:59", "2024-01-08 02:00:00", "2024-01-08 02:00:00"]
+    events = (spark.createDataFrame([("a", t) for t in times] + [("c", times[0])], "business_id string, t string")
+              .select("business_id", F.col("t").cast("timestamp_ntz").alias("checkin_time")))
+    got = {tuple(r) for r in activity.opening_hours_check(hours, events).collect()}
+    assert got == {("a", 5, 3, 0.6), ("b", 0, 0, None)}
