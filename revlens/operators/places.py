@@ -82,3 +82,23 @@ def nearest_similar(businesses: DataFrame, k: int = 10) -> DataFrame:
     return (found.join(lists, "business_id").join(lists.select(F.col("business_id").alias("other"), F.col("own").alias("theirs")), "other")
             .select("business_id", "rank", F.col("other").alias("other_business_id"), "distance_m",
                     F.size(F.array_intersect("own", "theirs")).alias("shared_categories")))
+
+
+def one_spelling_per_city(businesses: DataFrame) -> DataFrame:
+    """``businesses`` with clean states and one spelling for each city of a state.
+
+    White space is trimmed and its inner runs become one space; states are upper-cased. Cities
+    of one state (null is a state too) that differ only in case get the spelling that most of
+    their rows have, the first in binary order among equals. Spellings are counted before they
+    are compared, so a city with very many businesses takes a few rows.
+    """
+    def tidy(name: str) -> Column:
+        return F.regexp_replace(F.regexp_replace(name, "[ \\t\\r\\n]+", " "), "^ | $", "")
+
+    columns = businesses.columns
+    tidied = businesses.withColumns({"city": tidy("city"), "state": F.upper(tidy("state"))}).withColumn("_key", F.lower("city"))
+    spellings = (tidied.where(F.col("city").isNotNull()).groupBy("state", "_key", "city").agg(F.count("*").alias("n"))
+                 .groupBy(F.col("state").alias("_state"), F.col("_key").alias("_city"))
+                 .agg(F.min(F.struct(-F.col("n"), "city")).getField("city").alias("_spelling")))
+    same = F.col("state").eqNullSafe(F.col("_state")) & (F.col("_key") == F.col("_city"))
+    return tidied.join(spellings, same, "left").withColumn("city", F.col("_spelling")).select(*columns)

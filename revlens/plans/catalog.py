@@ -399,6 +399,11 @@ def business_weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFram
     return parsing.business_weekly_open_minutes(business_weekly_hours(spark, data_dir))
 
 
+def business_directory_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean business directory with one spelling per city and state."""
+    return places.one_spelling_per_city(_clean(spark, data_dir, "businesses"))
+
+
 def opening_hours_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins of each business outside its stated opening hours."""
     return activity.opening_hours_check(business_weekly_hours(spark, data_dir), _checkin_events(spark, data_dir))

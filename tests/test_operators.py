@@ -9,7 +9,7 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.operators import activity, enrich, quality, running, summaries
+from revlens.operators import activity, enrich, places, quality, running, summaries
 from revlens.sources.schemas import BUSINESS_SCHEMA, REVIEW_SCHEMA, TIP_SCHEMA
 from tests.compare import assert_same_rows
 
@@ -238,3 +238,14 @@ def test_opening_hours_run_past_midnight(spark):
               .select("business_id", F.col("t").cast("timestamp_ntz").alias("checkin_time")))
     got = {tuple(r) for r in activity.opening_hours_check(hours, events).collect()}
     assert got == {("a", 5, 3, 0.6), ("b", 0, 0, None)}
+
+
+def test_one_spelling_per_city_and_state(spark):
+    """Made-up spellings: the most frequent one wins in each state, and a second run changes nothing."""
+    rows = [("1", "San Jose", "CA"), ("2", " San\t Jose\n", "ca "), ("3", "SAN JOSE", "CA"), ("4", "SAN JOSE", "NV"),
+            ("5", "san jose", None), ("6", "San jose", None), ("7", None, "CA"), ("8", " ", "CA"), ("8", "", "CA")]
+    once = places.one_spelling_per_city(spark.createDataFrame(rows, "business_id string, city string, state string"))
+    want = [("1", "San Jose", "CA"), ("2", "San Jose", "CA"), ("3", "San Jose", "CA"), ("4", "SAN JOSE", "NV"),
+            ("5", "San jose", None), ("6", "San jose", None), ("7", None, "CA"), ("8", "", "CA"), ("8", "", "CA")]
+    assert_same_rows([tuple(r) for r in once.collect()], want, "spellings")
+    assert_same_rows([tuple(r) for r in places.one_spelling_per_city(once).collect()], want, "spellings")
