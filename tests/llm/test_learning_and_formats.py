@@ -115,3 +115,14 @@ def test_cover_trees_skip_far_clusters():
     best = np.lexsort((np.broadcast_to(ids, every.shape), -every), axis=1)[:, :5]
     assert (found == ids[best]).all() and (scores == np.take_along_axis(every, best, 1)).all()
     assert products < every.size / 5, products / every.size
+
+
+def test_scattered_vectors_cost_no_more_than_all_pairs():
+    points = np.round(np.random.default_rng(5).normal(size=(4000, 32)) * 40).astype(np.float32)
+    ids = np.arange(4000)
+    scores, found, products = dual_tree_search(points[::20], ids[::20], points, ids, 5)
+    every = (points[::20] @ points.T).astype(float)
+    every[np.arange(200), ids[::20]] = -np.inf
+    best = np.lexsort((np.broadcast_to(ids, every.shape), -every), axis=1)[:, :5]
+    assert (found == ids[best]).all() and (scores == np.take_along_axis(every, best, 1)).all()
+    assert products < 1.01 * every.size, products / every.size
