@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,11 @@ def test_affinity_by_hand(spark):
         ("a", "x", 2, 1), ("b", "z", 1, 1), ("c", "y", 1, 1), ("c", "z", 1, 1), ("d", "y", 1, 1), ("d", "z", 1, 1)}
 
 
+def test_affinity_deals_the_counts_once(spark, sf0001):
+    plan = catalog.reviewer_business_affinity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"(Join \[|hashpartitioning\()user_id#\w+, \w+#", plan)
+
+
 @pytest.mark.parametrize("k", [1, 10])
 def test_keywords_by_hand(spark, k):
     reviews = spark.createDataFrame([("a", "The pie, the PIE!"), ("a", "pie-crust 7"), ("b", "the soup"), (None, "pie"), ("c", None), ("d", "...")],
