@@ -87,3 +87,13 @@ def test_influence_rank_matches_power_iteration(spark, data_root, folder):
     worst = max(abs(got[u] - rank[index[u]]) / rank[index[u]] for u in order)
     assert worst < 1e-3
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_influence_rank_of_a_star_settles_in_few_rounds(spark):
+    nodes = spark.range(52)  # the last one has no links
+    spokes = spark.range(1, 51)
+    edges = spokes.selectExpr("0L AS src", "id AS dst").union(spokes.selectExpr("id AS src", "0L AS dst"))
+    got = {r.id: r["rank"] for r in graph.influence_rank(nodes, edges, max_rounds=25).collect()}
+    alone = 0.15 / (52 - 0.85)
+    hub = (alone + 0.85 * 50 * alone) / (1 - 0.85 ** 2)
+    assert got == pytest.approx({0: hub, 51: alone} | {i: alone + 0.85 * hub / 50 for i in range(1, 51)}, rel=1e-3)
