@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import MIX_WEIGHTS, mix_to_weights
-from revlens.llm import ngram_scoring
+from revlens.llm import near_duplicates, ngram_scoring
 from revlens.llm.decontamination import benchmark_overlaps, best_stretch
 from revlens.llm.line_dedup import common_blocks, drop_repeated_lines
 from revlens.llm.mixing import mix_sources
@@ -59,6 +59,23 @@ def test_single_links_join_large_groups(spark):
     assert near_duplicate_groups(docs, 1, exhaustive=True).where("kept").count() == 6
 
 
+def test_every_pair_at_the_threshold_is_linked(spark):
+    # Made-up pairs with 80 words in common and 10 of their own on either side: similarity 0.8.
+    rows = [(2 * i + k, " ".join(f"{'c' if w < 80 else 'ab'[k]}{i}-{w}" for w in range(90))) for i in range(3000) for k in (0, 1)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1)
+    assert found.where("component_id = doc_id - doc_id % 2").count() == 6000
+
+
+def test_a_common_shingle_is_compared_in_cells(spark, monkeypatch):
+    """Made-up near copies of one text: cells of a few documents find the same groups."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{w}" if rng.random() > i % 5 / 25 else f"x{i}-{w}" for w in range(60))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(near_duplicate_groups(docs, 1).collect())
+    monkeypatch.setattr(near_duplicates, "CELL", 7)
+    assert sorted(near_duplicate_groups(docs, 1).collect()) == whole
+
+
 def test_repeated_lines_leave_later_documents(odd_documents):
     docs, rows = odd_documents
     passage = "these lines are in several made up documents\nand they come together"
