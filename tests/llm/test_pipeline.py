@@ -34,3 +34,10 @@ def test_every_stage_takes_effect_and_keeps_other_columns(spark, sf0001, scratch
     mixed = corpus_pipeline.mix_to_weights(spark, docs, scratch)
     assert mixed.columns == [c for c in docs.columns if c != "copy"] + ["copy"] and dict(mixed.dtypes)["copy"] == "int"
     assert {r.doc_id for r in mixed.select("doc_id").collect()} <= kept
+
+
+def test_no_near_copy_stays(spark):
+    # Made-up pairs that differ in their last ten words only: 80 of 100 five-word shingles in common.
+    rows = [(2 * i + k, " ".join(f"{'c' if w < 84 else 'ab'[k]}{i}-{w}" for w in range(94))) for i in range(3000) for k in (0, 1)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(0, 6000, 2))
