@@ -8,32 +8,61 @@ from pyspark.sql import functions as F
 from revlens.operators.graph import connected_components
 from revlens.session import materialize
 
+POPULAR = 512  # givers of one rating; above, its business is popular
+
 
 def agreeing_reviewers(reviews: DataFrame, min_businesses: int = 3) -> DataFrame:
     """(a, b), a < b: reviewers who gave equal ratings to at least ``min_businesses`` businesses.
 
-    Two such reviewers share as many ratings, so even without the ``min_businesses - 1`` most
-    common ratings of each they still share one. Only reviewers who meet in such a rarer rating
-    are compared, which keeps popular businesses from pairing everyone who went there.
+    Where at most ``POPULAR`` reviewers gave a business any one rating, all who agree are paired,
+    and their pairs counted. Popular businesses would pair nearly everyone with everyone. There are
+    few of them, so every reviewer carries a list of theirs, and two lists are compared when their
+    owners meet elsewhere, or when both hold the same two popular ratings.
     """
+    spark = reviews.sparkSession
     usable = F.col("user_id").isNotNull() & F.col("business_id").isNotNull() & F.col("stars").isNotNull() & ~F.isnan("stars")
-    # A rating is one string, stars first, because Spark intersects arrays of strings by hashing.
-    rating = F.concat_ws(" ", (F.col("stars") + F.lit(0.0)).cast("string"), "business_id")
-    given = materialize(reviews.where(usable).select("user_id", rating.alias("rating")).distinct())
-    common = given.groupBy("rating").agg(F.count("*").alias("givers")).where("givers > 1")
-    own = Window.partitionBy("user_id")
-    shared = (given.join(common, "rating").withColumns({
-        "n": F.count("*").over(own), "place": F.row_number().over(own.orderBy("givers", "rating"))})
-        .where(F.col("n") >= min_businesses))
-    shared = materialize(shared)
-    rare = shared.where(F.col("place") <= F.col("n") - (min_businesses - 1)).select("rating", "user_id")
-    met = (rare.withColumnRenamed("user_id", "a").join(rare.withColumnRenamed("user_id", "b"), "rating")
-           .where("a < b").select("a", "b").distinct())
-    lists = shared.groupBy("user_id").agg(F.collect_list("rating").alias("ratings"))
-    business = F.transform(F.array_intersect("ra", "rb"), lambda x: F.substring(x, F.instr(x, " ") + 1, F.length(x)))
-    return (met.join(lists.select(F.col("user_id").alias("a"), F.col("ratings").alias("ra")), "a")
-            .join(lists.select(F.col("user_id").alias("b"), F.col("ratings").alias("rb")), "b")
-            .where(F.size(F.array_distinct(business)) >= min_businesses).select("a", "b"))
+    given = materialize(reviews.where(usable).groupBy("user_id", "business_id")
+                        .agg(F.array_sort(F.collect_set((F.col("stars") + F.lit(0.0)).cast("string"))).alias("given"))
+                        .withColumn("stars", F.explode("given")))
+    givers = given.groupBy("business_id", "stars").agg(F.count("*").alias("givers"))
+    givers = materialize(givers.withColumn("most", F.max("givers").over(Window.partitionBy("business_id"))).where("givers > 1"))
+    # The number of a popular rating has that of its business in its upper half; the most popular come last.
+    order = ["most", "business_id"]
+    popular = (givers.where(F.col("most") > POPULAR)
+               .select("business_id", "stars", (F.shiftleft(F.rank().over(Window.orderBy(*order)).cast("long"), 32)
+                                                + F.row_number().over(Window.orderBy(*order, "stars"))).alias("popular")))
+    shared = materialize(given.join(givers.select("business_id", "stars"), ["business_id", "stars"])
+                         .join(F.broadcast(popular), ["business_id", "stars"], "left"))
+    members = materialize(shared.groupBy("user_id").agg(F.count("*").alias("n"), F.array_sort(F.collect_list("popular")).alias("known"))
+                          .where(F.col("n") >= min_businesses)
+                          .select("user_id", F.monotonically_increasing_id().alias("member"), "known"))
+
+    def paired(rows: DataFrame, on: list[str], *columns: str) -> DataFrame:
+        """Rows with equal ``on`` in pairs; a fixed number of parts, as a part makes many more pairs than it has rows."""
+        rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *on)
+        a, b = (rows.select(*on, *(F.col(c).alias(f"{c}_{side}") for c in ("member", "known", *columns))) for side in "ab")
+        return a.join(b, on).where("member_a < member_b")
+
+    both = F.array_intersect("known_a", "known_b")
+    agreed = F.when((F.size("known_a") > 0) & (F.size("known_b") > 0),
+                    F.size(F.array_distinct(F.transform(both, lambda x: F.shiftright(x, 32))))).otherwise(0)
+    # Two who share several ratings of one business are paired there once, by the lowest.
+    once = ((F.size("given_a") == 1) | (F.size("given_b") == 1)
+            | (F.array_min(F.array_intersect("given_a", "given_b")) == F.col("stars")))
+    elsewhere = (paired(shared.where("popular is null").join(members, "user_id"), ["business_id", "stars"], "given").where(once)
+                 .select("member_a", "member_b", agreed.alias("agreed"))
+                 .groupBy("member_a", "member_b").agg((F.count("*") + F.first("agreed")).alias("agreed")))
+    # The first two popular ratings that two reviewers share, which the other shared ones follow.
+    lead = min(min_businesses, 2)
+    known = members.where(F.size("known") >= min_businesses).select("member", "known", F.posexplode("known").alias("at", "first"))
+    rest = F.slice("known", F.col("at") + 2, F.greatest(F.size("known") - F.col("at") - 1 - (min_businesses - lead), F.lit(0)))
+    known = known.withColumn("second", F.explode(rest) if lead == 2 else F.lit(0).cast("long"))
+    leads = (F.get(both, 0) == F.col("first")) & ((F.get(both, 1) == F.col("second")) if lead == 2 else F.lit(True))
+    popular_only = paired(known, ["first", "second"]).where(leads).select("member_a", "member_b", agreed.alias("agreed"))
+    found = elsewhere.union(popular_only).where(F.col("agreed") >= min_businesses).select("member_a", "member_b").distinct()
+    names = [members.select(F.col("member").alias(f"member_{side}"), F.col("user_id").alias(side)) for side in "ab"]
+    return (found.join(names[0], "member_a").join(names[1], "member_b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def densely_linked(links: DataFrame, min_links: int) -> DataFrame:

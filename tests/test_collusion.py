@@ -9,7 +9,8 @@ from itertools import combinations
 
 import pytest
 
-from revlens.operators.collusion import colluding_reviewer_groups
+from revlens.operators import collusion
+from revlens.operators.collusion import agreeing_reviewers, colluding_reviewer_groups
 from revlens.sources import tables
 
 SCHEMA = "user_id string, business_id string, stars double"
@@ -74,6 +75,29 @@ def test_made_up_rings_match_plain_version(spark):
     assert len(_check(spark.createDataFrame(rows, SCHEMA))) > 10
 
 
+@pytest.mark.parametrize(("popular", "min_businesses"), [(2, 3), (12, 3), (12, 2), (12, 1), (2, 4)])
+def test_popular_businesses_count_like_others(spark, monkeypatch, popular, min_businesses):
+    """Made-up ratings of some popular and many other businesses, a few of them given twice over."""
+    monkeypatch.setattr(collusion, "POPULAR", popular)
+    rng = random.Random(popular)
+    rows = [(f"u{rng.randrange(60)}", f"b{int(40 * rng.random() ** 3)}", float(rng.choice((1, 4, 5, 5, 5)))) for _ in range(700)]
+    given = defaultdict(set)
+    for user, business, stars in rows:
+        given[user].add((business, stars))
+    want = {(a, b) for a, b in combinations(sorted(given), 2) if len({business for business, _ in given[a] & given[b]}) >= min_businesses}
+    got = [tuple(r) for r in agreeing_reviewers(spark.createDataFrame(rows, SCHEMA), min_businesses).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
+def test_very_active_reviewer_is_not_sent_with_every_pair(spark):
+    """A made-up reviewer shares one rating with each of 3000 others; pairs must not carry all those ratings."""
+    pairs = spark.range(3000).selectExpr("explode(array('busy', concat('u', id))) AS user_id", "concat('b', id) AS business_id", "5.0D AS stars")
+    others = spark.range(3000).selectExpr("concat('u', id) AS user_id", "explode(array(concat('x', id div 2), concat('y', id div 2))) AS business_id", "5.0D AS stars")
+    found = agreeing_reviewers(pairs.union(others))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 0 and "collect_list(rating" not in plan
+
+
 def test_two_ratings_of_one_business_count_once(spark):
     """Four made-up reviewers share four ratings, but of two businesses only."""
     rows = [(u, b, s) for u in "abcd" for b in "xy" for s in (1.0, 5.0)]
