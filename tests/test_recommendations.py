@@ -9,9 +9,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import keywords
 from revlens.operators.graph import business_affinity
 from revlens.operators.keywords import business_keywords
 from revlens.operators.places import EARTH_RADIUS_M, nearest_similar
+from revlens.operators.quality import drop_exact_duplicates
 from revlens.operators.ratings import predict_ratings, rated_pairs, train_rating_model
 from revlens.plans import catalog
 
@@ -93,3 +95,14 @@ def test_keywords_by_hand(spark, k):
     got = [tuple(r)[:4] for r in business_keywords(reviews, k).orderBy("business_id", "rank").collect()]
     expected = [("a", 1, "pie", 3), ("a", 2, "7", 1), ("a", 3, "crust", 1), ("b", 1, "soup", 1)]
     assert got == [r for r in expected if r[1] <= k]
+
+
+def test_keyword_tasks_stay_small_and_duplicates_are_dropped_in_place(spark, monkeypatch):
+    """Made-up reviews, half of them of one business and each there twice."""
+    monkeypatch.setattr(keywords, "REVIEWS_PER_TASK", 100)
+    reviews = spark.range(4000).selectExpr("CASE WHEN id % 4 < 2 THEN 'big' ELSE concat('b', id % 100 div 2) END AS business_id",
+                                           "concat('text ', id div 2) AS text", "id div 2 AS review_id")
+    spread = drop_exact_duplicates(keywords.spread_reviews(reviews), ["business_id", "text"])
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2000 and len(sizes) > 30 and max(r["count"] for r in sizes) < 200
+    assert spread._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
