@@ -7,15 +7,17 @@ import math
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import MIX_WEIGHTS, mix_to_weights
-from revlens.llm import near_duplicates, ngram_scoring
+from revlens.llm import line_dedup, near_duplicates, ngram_scoring
 from revlens.llm.decontamination import benchmark_overlaps, best_stretch
 from revlens.llm.line_dedup import common_blocks, drop_repeated_lines
 from revlens.llm.mixing import mix_sources
@@ -76,6 +78,25 @@ def test_a_common_shingle_is_compared_in_cells(spark, monkeypatch):
     assert sorted(near_duplicate_groups(docs, 1).collect()) == whole
 
 
+def test_memory_of_text_steps_does_not_grow_with_the_batch():
+    text = "\n".join(" ".join(f"w{k * 97 % 1009}" for k in range(i, i + 20)) for i in range(0, 400, 20))
+
+    def peak(step, rows):
+        ids, texts = pa.array(range(rows)), pa.array([f"{i} {text}" for i in range(rows)])
+        batch = pa.RecordBatch.from_arrays([ids, texts, texts, texts], list("abcd"))
+        tracemalloc.start()
+        found = sum(out.num_rows for out in step(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found / rows, most
+
+    no_common = np.empty((2, 0), np.uint64)
+    for step in (near_duplicates.signature_batches(5, 80, no_common), near_duplicates.verified_batches(5, 80), line_dedup._runs(5)):
+        peak(step, 10)  # fills what is kept for later batches
+        (found, few), (found_too, many) = peak(step, 1500), peak(step, 6000)
+        assert found == found_too > 0 and many < 1.5 * few
+
+
 def test_repeated_lines_leave_later_documents(odd_documents):
     docs, rows = odd_documents
     passage = "these lines are in several made up documents\nand they come together"
